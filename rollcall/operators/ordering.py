@@ -4,6 +4,10 @@ A ``row_number()`` window partitioned by run puts every row of a run into one ta
 may hold a large share of the report. Instead the rows are range-partitioned on
 (group, order...), sorted within partitions, and numbered from per-partition offsets: a small
 table of (partition, group) counts whose prefix sums give each partition's first number.
+
+The sorted partitions are checkpointed to the shared checkpoint folder first: partition ids and
+row positions are then fixed, whereas adaptive execution may split or merge the partitions of a
+shuffle read differently each time it is read.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import checkpoint_root
+
 
 def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                     name: str = "position", start: int = 1,
@@ -25,8 +31,10 @@ def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Column
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_cols = [F.col(g) for g in group] + order_cols
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(parts, *sort_cols)
               .sortWithinPartitions(*sort_cols)
+              .checkpoint(eager=True)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
