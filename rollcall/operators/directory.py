@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schemas import IDENTITIES
-from rollcall.session import scratch_path
+from rollcall.session import materialize
 
 
 def active_directory(directory: DataFrame) -> DataFrame:
@@ -151,6 +151,4 @@ def manager_chain(spark: SparkSession, directory: DataFrame, max_rounds: int = 6
 
 
 def _materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, label)

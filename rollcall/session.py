@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock for timestamp_ntz arithmetic, adaptive execution so
 # that skewed join and aggregation partitions are split at run time, and no web UI.
@@ -16,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -51,3 +54,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's intermediate table."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Used where a result feeds several branches of a plan: the branches then scan a stored table
+    instead of each recomputing (and re-planning) the work behind it, and a lost executor
+    re-reads the table instead of replaying the lineage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local-mode session.
+
+    Executors run Python helpers (workbook decoding and encoding) that live in this package. On
+    a cluster the package is deployed with ``--py-files`` or an environment; a local session
+    gets a zip of the package added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import rollcall
+
+    package_dir = os.path.dirname(os.path.abspath(rollcall.__file__))
+    out = tempfile.mkdtemp(prefix="rollcall-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "rollcall"), "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
