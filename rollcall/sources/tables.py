@@ -25,3 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, path: str, name: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream of its files, with the declared schema of ``name``.
+
+    A folder is watched as it is; new files in it are new rows. A table stored as one file is
+    watched through a name filter on its folder.
+    """
+    reader = spark.readStream
+    schema = TABLES.get(name) if name else None
+    if schema is not None:
+        reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        folder, base = os.path.split(path)
+        return reader.option("pathGlobFilter", base).parquet(folder)
+    return reader.parquet(path)

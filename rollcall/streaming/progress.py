@@ -9,27 +9,17 @@ checkpoint resumes from the stored state.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.progress import clamp_percent, latest_event_struct
-from rollcall.schemas import PROGRESS_EVENTS
 from rollcall.session import scratch_path
-from rollcall.sources.tables import table_path
+from rollcall.sources.tables import stream_table, table_path
 
 
 def progress_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read progress events as a stream with their declared schema from a file or a folder."""
-    reader = spark.readStream.schema(PROGRESS_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        # A file source watches a folder; a single-file table is watched through a name filter.
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return stream_table(spark, path, "progress_events", max_files_per_trigger)
 
 
 def latest_state(stream: DataFrame) -> DataFrame:
