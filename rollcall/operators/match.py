@@ -1,15 +1,20 @@
 """Match roster rows to the directory on email OR login, and label each pair.
 
 A literal ``ON email = d.email OR username = d.login`` can only be planned as a nested-loop join
-(roster x directory). It is rebuilt here as the bag union of three disjoint parts, each an
-equi-join that Spark can hash-partition or broadcast:
-
-1. pairs equal on email;
-2. pairs equal on login whose emails are *not* equal (``NOT coalesce(e = d.email, false)``, so a
-   null directory email still pairs by login);
-3. roster rows with no pair on either key, padded with nulls.
-
-No row id and no ``distinct`` is needed, so real duplicate directory rows stay duplicates.
+(roster x directory). It is rebuilt here from two equi-joins, each of which Spark can
+hash-partition (or broadcast, when its statistics show the directory side is small):
+
+1. roster LEFT JOIN directory ON email: the pairs equal on email, plus one null-padded row for
+   each roster row that has no email pair;
+2. (roster tagged "all") UNION (the rows without an email pair, tagged "none") LEFT JOIN
+   directory ON login. From "all" rows it keeps the login pairs whose emails are *not* equal
+   (``NOT coalesce(e = d.email, false)``, so a null directory email still pairs by login): a pair
+   equal on both keys was already produced by step 1. From "none" rows it keeps only the
+   null-padded rows, which are the roster rows with no pair on either key.
+
+The three parts are disjoint and their bag union is the OR-join: no row id and no ``distinct``,
+so real duplicate directory rows stay duplicates. The roster is shuffled once per key (twice in
+all), instead of once per part.
 """
 
 from __future__ import annotations
@@ -39,29 +44,25 @@ def match_any_key(roster: DataFrame, directory: DataFrame,
     Exact and case-sensitive; nulls never match. One row per matching pair (a pair equal on both
     keys counts once) and one null-padded row per roster row without any pair. Adds
     directory_id, matched_email, matched_upn and matched_terminated_at to the roster columns.
+    ``directory.id`` must be non-null: a null directory_id marks a roster row without a pair.
     """
-    d = _directory_side(directory)
     roster_cols = roster.columns
-    on_email = roster[email] == d["matched_email"]
-    by_email = roster.join(d, on_email, "inner")
-    on_login = (roster[username] == d["d_login"]) & ~F.coalesce(roster[email] == d["matched_email"], F.lit(False))
-    by_login = roster.join(d, on_login, "inner")
-
-    emails = directory.select(F.col("email").alias("_d_email")).where(F.col("_d_email").isNotNull())
-    logins = directory.select(F.col("login").alias("_d_login")).where(F.col("_d_login").isNotNull())
-    unmatched = (roster
-                 .join(emails, roster[email] == emails["_d_email"], "left_anti")
-                 .join(logins, F.col(username) == logins["_d_login"], "left_anti"))
-    typed_nulls = {
-        "directory_id": F.lit(None).cast("bigint"),
-        "matched_email": F.lit(None).cast("string"),
-        "matched_upn": F.lit(None).cast("string"),
-        "matched_terminated_at": F.lit(None).cast("timestamp_ntz"),
-    }
     out = roster_cols + DIRECTORY_FIELDS
-    return (by_email.select(*out)
-            .unionByName(by_login.select(*out))
-            .unionByName(unmatched.select(*roster_cols, *[typed_nulls[c].alias(c) for c in DIRECTORY_FIELDS])))
+    paired = F.col("directory_id").isNotNull()
+
+    by_email_side = _directory_side(directory).where(F.col("matched_email").isNotNull()).drop("d_login")
+    by_email = roster.join(by_email_side, F.col(email) == F.col("matched_email"), "left")
+    email_pairs = by_email.where(paired).select(*out)
+    no_email_pair = by_email.where(~paired).select(*roster_cols)
+
+    tagged = (roster.withColumn("_no_email_pair", F.lit(False))
+              .unionByName(no_email_pair.withColumn("_no_email_pair", F.lit(True))))
+    by_login_side = _directory_side(directory).where(F.col("d_login").isNotNull())
+    on_login = (F.col(username) == F.col("d_login")) & (
+        F.col("_no_email_pair") | ~F.coalesce(F.col(email) == F.col("matched_email"), F.lit(False)))
+    by_login = tagged.join(by_login_side, on_login, "left")
+    keep = (~F.col("_no_email_pair") & paired) | (F.col("_no_email_pair") & ~paired)
+    return email_pairs.unionByName(by_login.where(keep).select(*out))
 
 
 def as_timestamp(value) -> Column:

@@ -14,6 +14,7 @@ from rollcall.functions.text import is_uuid
 from rollcall.operators import report as rpt
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import label_pairs, match_any_key
+from rollcall.session import materialize
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table
 
@@ -23,9 +24,18 @@ DEFAULT_AS_OF = "2025-04-06 00:00:00"
 UNKNOWN_RUN = "00000000-0000-0000-0000-000000000000"
 
 
+def clean_roster(entries: DataFrame) -> DataFrame:
+    """The cleaned, first-per-username roster, written once to the checkpoint folder.
+
+    The matching job reads it in two joins and a union branch; storing it means the whole
+    staged roster is scanned, cleaned and shuffled for deduplication once, not once per branch.
+    """
+    return materialize(clean_staged(entries), "clean-roster")
+
+
 def staged_pairs(entries: DataFrame, identities: DataFrame) -> DataFrame:
     """Clean staged rows paired with the directory, keeping the pair's termination date."""
-    return match_any_key(clean_staged(entries), identities)
+    return match_any_key(clean_roster(entries), identities)
 
 
 def staged_report(entries: DataFrame, identities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +156,7 @@ def unlisted_directory_people(spark: SparkSession, data_dir: str, as_of=DEFAULT_
 def account_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per roster username across runs: runs, first and last load, latest status."""
     entries, identities = _inputs(spark, data_dir)
-    clean = clean_staged(entries)
+    clean = clean_roster(entries)
     return rpt.account_history(clean, label_pairs(match_any_key(clean, identities), as_of))
 
 
