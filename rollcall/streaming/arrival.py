@@ -41,6 +41,13 @@ def run_id_from_file(path: str, content: str) -> Column:
     return F.concat_ws("-", *parts)
 
 
+# The columns of a file as the binaryFile source reads it.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+])
+
+
 def folder_uploads(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD_BYTES,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of upload rows from raw files dropped in ``folder``.
@@ -48,7 +55,7 @@ def folder_uploads(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD
     File names are taken from the path (percent-decoded); content above ``max_bytes`` is
     dropped so that the file is refused by size, as an oversize upload is.
     """
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(folder)
