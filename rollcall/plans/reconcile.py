@@ -15,7 +15,7 @@ from rollcall.operators import report as rpt
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import label_pairs, match_any_key
 from rollcall.session import materialize
-from rollcall.sinks import store
+from rollcall.sinks import store, workbook
 from rollcall.sources.tables import read_table
 
 # The fixed clock of the reproducible jobs: the end of the stored 90-day span.
@@ -111,16 +111,30 @@ def page_metadata(spark: SparkSession, data_dir: str, page: int = rpt.DEFAULT_PA
     return rpt.page_metadata(staged_report(entries, identities, as_of), _runs(entries), page, size)
 
 
-def export_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Sheet rows of every run's results download."""
+def _export(spark: SparkSession, data_dir: str, inactive_only: bool, as_of, out_dir: str | None) -> DataFrame:
     entries, identities = _inputs(spark, data_dir)
-    return rpt.export_rows(staged_report(entries, identities, as_of))
+    rows = rpt.export_rows(staged_report(entries, identities, as_of), inactive_only=inactive_only)
+    if out_dir is not None:
+        rows = materialize(rows, "export-rows")
+        sheet, prefix = ((workbook.INACTIVE_SHEET, workbook.INACTIVE_PREFIX) if inactive_only
+                         else (workbook.RESULTS_SHEET, workbook.RESULTS_PREFIX))
+        files = workbook.export_workbooks(rows, _runs(entries), sheet, prefix, as_of)
+        workbook.save_files(files, out_dir).write.format("noop").mode("overwrite").save()
+    return rows
 
 
-def export_inactive(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Sheet rows of every run's inactive-users download."""
-    entries, identities = _inputs(spark, data_dir)
-    return rpt.export_rows(staged_report(entries, identities, as_of), inactive_only=True)
+def export_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Sheet rows of every run's results download.
+
+    With ``out_dir`` one workbook per run (sheet ``Resultados``, split into sheet-sized parts) is
+    also written there; a run without report rows gets a header-only workbook.
+    """
+    return _export(spark, data_dir, False, as_of, out_dir)
+
+
+def export_inactive(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Sheet rows of every run's inactive-users download; with ``out_dir`` also the workbooks."""
+    return _export(spark, data_dir, True, as_of, out_dir)
 
 
 def fanout_accounts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
