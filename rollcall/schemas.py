@@ -71,4 +71,5 @@ TABLES = {
     "legacy_identities": LEGACY_IDENTITIES,
     "run_log": RUN_LOG,
     "progress_events": PROGRESS_EVENTS,
+    "report": REPORT,
 }
