@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import is_address, strip_tags, utrim
+from rollcall.session import materialize
 
 GRID = ["run_id", "source_file", "table_no"]
 
@@ -96,19 +97,25 @@ def infer_columns(cells: DataFrame, fmt: str | None = "workbook") -> DataFrame:
                              F.col("email_col").cast("int").alias("email_col"), F.lit(1).cast("bigint").alias("first_data_row"))
 
 
-def positional_layout(cells: DataFrame, fmt: str | None = "workbook") -> DataFrame:
+def positional_layout(cells: DataFrame, fmt: str | None = "workbook", widths: DataFrame | None = None) -> DataFrame:
     """Fallback: the first column with data in the top-left 5x5 is username, the next is email.
 
     The email column is the next one when the grid is that wide (its longest row), else the
-    same column. Grids with no data in that corner give no row.
+    same column. Grids with no data in that corner give no row. ``widths`` (from
+    ``grid_widths``) supplies the longest row when ``cells`` holds only the first rows of each grid.
     """
     first_filled = F.array_position(
         F.transform(F.slice("cells", 1, POSITIONAL_WINDOW), lambda x: F.coalesce(utrim(x), F.lit("")) != ""), True)
     in_window = F.col("row_no").between(1, POSITIONAL_WINDOW) & (first_filled > 0)
-    per_grid = _grids(cells, fmt).groupBy(*GRID).agg(
-        F.min(F.when(in_window, first_filled)).alias("u"),
-        F.max(F.size("cells")).alias("width"),
-    )
+    if widths is None:
+        per_grid = _grids(cells, fmt).groupBy(*GRID).agg(
+            F.min(F.when(in_window, first_filled)).alias("u"),
+            F.max(F.size("cells")).alias("width"),
+        )
+    else:
+        corner = (_grids(cells, fmt).where(in_window).groupBy(*GRID)
+                  .agg(F.min(first_filled).alias("u")))
+        per_grid = corner.join(_grids(widths, fmt).select(*GRID, "width"), GRID)
     return (per_grid.where(F.col("u").isNotNull())
             .select(*GRID, F.col("u").cast("int").alias("user_col"),
                     F.when(F.col("u") + 1 <= F.col("width"), F.col("u") + 1).otherwise(F.col("u")).cast("int").alias("email_col"),
@@ -161,7 +168,7 @@ def find_html_header(cells: DataFrame, fmt: str | None = "html") -> DataFrame:
                     (F.col("stop") + 1).cast("bigint").alias("first_data_row")))
 
 
-def find_delimited_header(cells: DataFrame, fmt: str | None = "delimited") -> DataFrame:
+def find_delimited_header(cells: DataFrame, fmt: str | None = "delimited", widths: DataFrame | None = None) -> DataFrame:
     """Delimited header in lines 1-5 ('usuario'/'user', 'correo'/'email'), else columns 1 and 2.
 
     Both roles found: their columns, data after the stop row. Neither found and line 1 has two
@@ -170,7 +177,10 @@ def find_delimited_header(cells: DataFrame, fmt: str | None = "delimited") -> Da
     """
     grids = _grids(cells, fmt)
     rows = _text_header_rows(grids, None, DELIMITED_USER_TOKENS, DELIMITED_EMAIL_TOKENS, markup=False)
-    width1 = grids.groupBy(*GRID).agg(F.max(F.when(F.col("row_no") == 1, F.size("cells"))).alias("w1"))
+    if widths is None:
+        width1 = grids.groupBy(*GRID).agg(F.max(F.when(F.col("row_no") == 1, F.size("cells"))).alias("w1"))
+    else:
+        width1 = _grids(widths, fmt).select(*GRID, "w1")
     r = _scan_roles(F.col("rs"))
     scanned = (width1.join(rows, GRID, "left")
                .select(*GRID, "w1", r["stop"].alias("stop"), r["u"].alias("u"), r["e"].alias("e")))
@@ -239,12 +249,26 @@ LAYOUT_COLUMNS = ["run_id", "source_file", "table_no", "format", "method", "user
                   "first_data_row", "error"]
 
 
-def workbook_layouts(cells: DataFrame, fmt: str = "workbook") -> DataFrame:
+# Rows of each grid that some layout rule looks at.
+WINDOW_ROWS = max(WORKBOOK_HEADER_ROWS, INFER_WINDOW, POSITIONAL_WINDOW, TEXT_HEADER_ROWS)
+
+
+def grid_widths(cells: DataFrame) -> DataFrame:
+    """Per grid and format: its longest row (``width``) and the length of row 1 (``w1``)."""
+    return cells.groupBy(*GRID, "format").agg(
+        F.max(F.size("cells")).alias("width"),
+        F.max(F.when(F.col("row_no") == 1, F.size("cells"))).alias("w1"),
+    )
+
+
+def workbook_layouts(cells: DataFrame, fmt: str = "workbook", widths: DataFrame | None = None) -> DataFrame:
     """Workbook grids: header search, else content inference, else position, else an error."""
-    grids = _grids(cells, fmt).select(*GRID).distinct()
+    grids = (_grids(cells, fmt).select(*GRID).distinct() if widths is None
+             else _grids(widths, fmt).select(*GRID))
     cand = (find_workbook_header(cells, fmt).withColumn("rank", F.lit(1)).withColumn("method", F.lit("header"))
             .unionByName(infer_columns(cells, fmt).withColumn("rank", F.lit(2)).withColumn("method", F.lit("content")))
-            .unionByName(positional_layout(cells, fmt).withColumn("rank", F.lit(3)).withColumn("method", F.lit("position"))))
+            .unionByName(positional_layout(cells, fmt, widths).withColumn("rank", F.lit(3))
+                         .withColumn("method", F.lit("position"))))
     best = cand.groupBy(*GRID).agg(F.min(F.struct("rank", "method", "user_col", "email_col", "first_data_row")).alias("b"))
     return (grids.join(best, GRID, "left")
             .select(*GRID, F.lit(fmt).alias("format"),
@@ -255,21 +279,27 @@ def workbook_layouts(cells: DataFrame, fmt: str = "workbook") -> DataFrame:
 
 
 def resolve_layouts(cells: DataFrame) -> DataFrame:
-    """Every grid's username column, email column and first data row, or an error, by format."""
-    fixed = (_grids(cells, "fixed").select(*GRID).distinct()
+    """Every grid's username column, email column and first data row, or an error, by format.
+
+    The whole cell table is read twice: once for the per-grid widths, and once to store the
+    first rows of every grid (at most ``WINDOW_ROWS`` each) in the checkpoint folder. Every
+    header and content rule then reads that small stored table instead of the cells.
+    """
+    widths = grid_widths(cells)
+    window = materialize(cells.where(F.col("row_no").between(1, WINDOW_ROWS)), "layout-window")
+    fixed = (_grids(widths, "fixed")
              .select(*GRID, F.lit("fixed").alias("format"), F.lit("fixed").alias("method"),
                      F.lit(FIXED_LAYOUT[0]).alias("user_col"), F.lit(FIXED_LAYOUT[1]).alias("email_col"),
                      F.lit(FIXED_LAYOUT[2]).cast("bigint").alias("first_data_row"),
                      F.lit(None).cast("string").alias("error")))
-    html_grids = _grids(cells, "html").select(*GRID).distinct()
-    html = (html_grids.join(find_html_header(cells), GRID, "left")
+    html = (_grids(widths, "html").select(*GRID).join(find_html_header(window), GRID, "left")
             .select(*GRID, F.lit("html").alias("format"), F.lit("header").alias("method"), "user_col", "email_col",
                     "first_data_row",
                     F.when(F.col("user_col").isNull(), F.lit("no header")).alias("error")))
-    delimited = (find_delimited_header(cells)
+    delimited = (find_delimited_header(window, widths=widths)
                  .select(*GRID, F.lit("delimited").alias("format"), F.lit("header").alias("method"), "user_col",
                          "email_col", "first_data_row", "error"))
-    out = workbook_layouts(cells)
+    out = workbook_layouts(window, widths=widths)
     for part in (fixed, html, delimited):
         out = out.unionByName(part.select(*LAYOUT_COLUMNS))
     return out.select(*[F.col(c) for c in LAYOUT_COLUMNS]).withColumn("user_col", F.col("user_col").cast("int")) \

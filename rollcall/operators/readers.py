@@ -91,15 +91,34 @@ def delimited_errors(cells: DataFrame) -> DataFrame:
 
 
 def extract_roster(cells: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Cleaned roster rows of every grid of every format, one row per username per file."""
+    """Cleaned roster rows of every grid of every format, one row per username per file.
+
+    One pass for all formats: the cells are joined once to the layouts of their grids, the
+    rules of the table above become column expressions of ``format``, and one grouped
+    first-row aggregate keeps a row per (run_id, source_file, format, username). The result
+    equals the union of the four readers applied one format at a time.
+    """
     layouts = lay.resolve_layouts(cells) if layouts is None else layouts
-    parts = [
-        read_fixed_layout(cells).withColumn("format", F.lit("fixed")),
-        read_workbook_roster(cells, layouts.where(F.col("format") == "workbook")).withColumn("format", F.lit("workbook")),
-        read_html_tables(cells, layouts.where(F.col("format") == "html")).withColumn("format", F.lit("html")),
-        read_delimited(cells, layouts.where(F.col("format") == "delimited")).withColumn("format", F.lit("delimited")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("run_id", "source_file", "format", "username", "email", "table_no", "row_no")
+    usable = layouts.where(F.col("user_col").isNotNull() & F.col("email_col").isNotNull()).select(
+        *GRID, "format", "user_col", "email_col", "first_data_row")
+    fmt = F.col("format")
+    markup = fmt == "html"
+
+    def cell(k: Column) -> Column:
+        v = F.coalesce(F.try_element_at(F.col("cells"), k), F.lit(""))
+        return F.coalesce(utrim(F.when(markup, strip_tags(v)).otherwise(v)), F.lit(""))
+
+    rows = (cells.join(usable, [*GRID, "format"])
+            .where(F.col("row_no") >= F.col("first_data_row"))
+            .select(*GRID, "format", "row_no", cell(F.col("user_col")).alias("u"), cell(F.col("email_col")).alias("e")))
+    drops_headings = fmt.isin("fixed", "workbook")
+    rows = rows.where(~(drops_headings & is_header_like(F.col("u"), F.col("e"))))
+    e = F.when((fmt == "workbook") & (F.col("e") == ""), F.col("u")).otherwise(F.col("e"))
+    rows = rows.withColumn("e", e)
+    needs_both = fmt.isin("html", "delimited")
+    u_set, e_set = F.col("u") != "", F.col("e") != ""
+    rows = rows.where(F.when(needs_both, u_set & e_set).otherwise(u_set | e_set))
+    rows = rows.select("run_id", "source_file", "format", F.col("u").alias("username"), F.lower("e").alias("email"),
+                       "table_no", "row_no")
+    kept = first_per_key(rows, ["run_id", "source_file", "format", "username"], ["table_no", "row_no", "email"])
+    return kept.select("run_id", "source_file", "format", "username", "email", "table_no", "row_no")

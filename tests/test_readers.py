@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from rollcall.operators import layout as lay
 from rollcall.operators import readers
 from rollcall.operators.roles import held_out_accuracy
+from rollcall.sources.tables import read_table
 
 CELLS_SCHEMA = "run_id string, source_file string, format string, table_no int, row_no bigint, cells array<string>"
 
@@ -148,3 +153,41 @@ def test_column_roles_held_out_accuracy(spark):
     score = held_out_accuracy(cells).first()
     assert score["grids"] > 5
     assert score["email_accuracy"] >= 0.9 and score["user_accuracy"] >= 0.9
+
+
+def _readers_one_format_at_a_time(cells):
+    layouts = lay.resolve_layouts(cells)
+    parts = [
+        readers.read_fixed_layout(cells).withColumn("format", F.lit("fixed")),
+        readers.read_workbook_roster(cells, layouts.where(F.col("format") == "workbook")).withColumn("format", F.lit("workbook")),
+        readers.read_html_tables(cells, layouts.where(F.col("format") == "html")).withColumn("format", F.lit("html")),
+        readers.read_delimited(cells, layouts.where(F.col("format") == "delimited")).withColumn("format", F.lit("delimited")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("run_id", "source_file", "format", "username", "email", "table_no", "row_no")
+
+
+def test_extract_roster_equals_the_readers_one_format_at_a_time(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        cells = read_table(spark, folder, "roster_cells")
+        got = Counter(tuple(r) for r in readers.extract_roster(cells).collect())
+        want = Counter(tuple(r) for r in _readers_one_format_at_a_time(cells).collect())
+        assert got == want and sum(got.values()) > 0
+
+
+def test_resolve_layouts_matches_each_rule(spark, sf001):
+    cells = read_table(spark, sf001, "roster_cells")
+    got = {tuple(r[c] for c in ("run_id", "source_file", "table_no", "format")): r
+           for r in lay.resolve_layouts(cells).collect()}
+    header = {tuple(r[c] for c in ("run_id", "source_file", "table_no")): r for r in lay.find_html_header(cells).collect()}
+    for key, r in header.items():
+        row = got[(*key, "html")]
+        assert (row["user_col"], row["email_col"], row["first_data_row"]) == (r["user_col"], r["email_col"], r["first_data_row"])
+    delimited = {tuple(r[c] for c in ("run_id", "source_file", "table_no")): r for r in lay.find_delimited_header(cells).collect()}
+    for key, r in delimited.items():
+        row = got[(*key, "delimited")]
+        assert (row["user_col"], row["email_col"], row["error"]) == (r["user_col"], r["email_col"], r["error"])
+    widths = lay.grid_widths(cells)
+    assert len(got) == widths.count()

@@ -65,7 +65,7 @@ EXPECTED = {("ana", "ana@x.test"), ("Bo", "bo@x.test"), ("cy", "cy@x.test")}
 def _extract(spark, files):
     frame = uploads(spark, files)
     grids, errors = pipeline.file_grids(pipeline.routed_uploads(frame))
-    rows = pipeline.extracted_rows(grids)
+    rows = pipeline.extracted_rows(grids, pipeline.file_layouts(grids))
     return {(r["username"], r["email"]) for r in rows.collect()}, errors.collect()
 
 
