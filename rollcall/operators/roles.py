@@ -6,7 +6,8 @@ grouped aggregate over the exploded cells. Grids whose first row names both role
 columns 'username', 'email' or 'other'. The model is a nearest-centroid classifier on
 standardised features: its parameters are a fixed-size table (roles x features), the only thing
 brought to the driver. Headerless grids then get, per grid, the column closest to the email
-centroid and, among the others, the column closest to the username centroid.
+centroid and, among the others, the column closest to the username centroid. The per-column
+features (one row per grid column) are stored once, since fitting and predicting both read them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import utrim
 from rollcall.operators import layout as lay
+from rollcall.session import materialize
 
 GRID = lay.GRID
 FEATURES = ["f_addr", "f_at", "f_space", "f_digit", "f_upper", "f_len", "f_fill"]
@@ -108,8 +110,8 @@ def predict_layouts(features: DataFrame, model: dict) -> DataFrame:
 
 def learn_column_roles(cells: DataFrame) -> DataFrame:
     """Predicted username and email columns of the grids whose first row names neither role."""
-    hits = _header_hits(cells)
-    features = column_features(cells, hits)
+    hits = materialize(_header_hits(cells), "role-header-hits")
+    features = materialize(column_features(cells, hits), "role-features")
     model = fit_centroids(labelled_columns(features, hits))
     headerless = hits.where(F.col("hu").isNull() & F.col("he").isNull()).select(*GRID)
     return predict_layouts(features.join(headerless, GRID, "left_semi"), model)
@@ -121,8 +123,8 @@ def held_out_accuracy(cells: DataFrame, folds: int = 2) -> DataFrame:
     Grids are split by a hash of their key; returns grids scored, and the share whose email
     column and whose username column were predicted right.
     """
-    hits = _header_hits(cells)
-    features = column_features(cells, hits)
+    hits = materialize(_header_hits(cells), "role-header-hits")
+    features = materialize(column_features(cells, hits), "role-features")
     labelled = labelled_columns(features, hits)
     fold = F.pmod(F.xxhash64(*GRID), F.lit(folds))
     model = fit_centroids(labelled.where(fold != 0))
