@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import staging as stg
-from rollcall.operators.clean import clean_staged
-from rollcall.plans.reconcile import DEFAULT_AS_OF, staged_report
+from rollcall.plans.reconcile import DEFAULT_AS_OF, clean_roster, staged_report
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table
 
@@ -63,7 +62,7 @@ def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usernames added or removed against the previous run of the same file name."""
-    return stg.roster_changes(clean_staged(_entries(spark, data_dir)))
+    return stg.roster_changes(clean_roster(_entries(spark, data_dir)))
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = stg.RETENTION_DAYS,
