@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import is_uuid
+from rollcall.operators import directory as dirops
 from rollcall.operators import report as rpt
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import label_pairs, match_any_key
@@ -69,6 +70,17 @@ def reconcile_staged(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return stored.select(*[c for c in report.columns])
 
 
+def reconcile_active_directory(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Match every staged run against the active part of the directory only.
+
+    The other database variant matches against a directory view that keeps people active by
+    both status codes and holding a cloud object id; the termination date still plays no part.
+    """
+    entries, identities = _inputs(spark, data_dir)
+    active = dirops.active_directory(identities)
+    return label_pairs(match_any_key(clean_roster(entries), active), as_of)
+
+
 def run_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per staged run: report rows, enabled by flag, inactive and success."""
     entries, identities = _inputs(spark, data_dir)

@@ -43,6 +43,12 @@ def with_report(body: str) -> str:
 
 RECONCILE_STAGED = with_report("SELECT * FROM report")
 
+# The report against the directory people active by both status codes and holding an object id.
+RECONCILE_ACTIVE_DIRECTORY = "WITH " + REPORT_CTES.replace(
+    "LEFT JOIN identities i",
+    "LEFT JOIN (SELECT * FROM identities WHERE cloud_status = 1 AND status_code = 1"
+    " AND cloud_object_id IS NOT NULL) i") + "SELECT * FROM report"
+
 RUN_SUMMARY = with_report("""
 , s AS (SELECT run_id, count(*) AS total,
                count(*) FILTER (WHERE matched_email IS NOT NULL AND matched_email <> '') AS enabled

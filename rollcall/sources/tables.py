@@ -1,10 +1,11 @@
-"""Scan the stored tables of a data folder: one Parquet file or folder per table."""
+"""Scan the stored tables: Parquet files or folders, streams of their files, and live tables over JDBC."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.schemas import TABLES
 
@@ -44,3 +45,31 @@ def stream_table(spark: SparkSession, path: str, name: str | None = None,
         folder, base = os.path.split(path)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None = None,
+                    partition_column: str = "id", num_partitions: int | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a live database table over JDBC in parallel ranges of ``partition_column``.
+
+    The column's bounds come from one small query; Spark then issues ``num_partitions`` range
+    queries (default: the session's default parallelism), so no single connection reads the
+    whole table. Columns are cast to the declared schema of ``name`` when it is one of the
+    stored tables, so a live directory reads exactly as its Parquet snapshot does.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds",
+        properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, table, properties=props)
+    else:
+        parts = num_partitions or spark.sparkContext.defaultParallelism
+        df = spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=parts, properties=props)
+    schema = TABLES.get(name) if name else None
+    if schema is None:
+        return df
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
