@@ -109,11 +109,17 @@ def results_page(spark: SparkSession, data_dir: str, run: str | None = None, pag
                  size: int = rpt.DEFAULT_PAGE_SIZE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One page of one run's results as the results screen shows it.
 
-    Without ``run`` the page of the run with the most staged rows is shown.
+    Without ``run`` the page of the run with the most staged rows is shown. Cleaning and
+    matching work run by run, so only the requested run's staged rows are read and matched.
     """
     entries, identities = _inputs(spark, data_dir)
-    report = staged_report(entries, identities, as_of)
-    return rpt.results_page(report, busiest_run(entries) if run is None else run, page, size)
+    if run is None:
+        wanted = busiest_run(entries)
+        run_rows = entries.join(wanted, "run_id", "left_semi")
+    else:
+        wanted = run
+        run_rows = entries.where(F.col("run_id") == F.lit(run))
+    return rpt.results_page(staged_report(run_rows, identities, as_of), wanted, page, size)
 
 
 def page_metadata(spark: SparkSession, data_dir: str, page: int = rpt.DEFAULT_PAGE,
@@ -202,10 +208,11 @@ def purge_runs(spark: SparkSession, data_dir: str, runs: list[str] | None = None
     """Remove runs from the staged roster and the report, counting the rows removed.
 
     Without ``runs`` the malformed run ids are purged, plus one unknown id. With destinations,
-    the surviving rows are written there as new versions of the two tables.
+    the surviving rows are written there as new versions of the two tables. Cleaning and matching
+    work run by run, so the counts match only the purged runs and the surviving report only the
+    others.
     """
     entries, identities = _inputs(spark, data_dir)
-    report = staged_report(entries, identities, as_of)
     if runs is None:
         wanted = malformed_runs(entries).unionByName(spark.createDataFrame([(UNKNOWN_RUN,)], "run_id string"))
     else:
@@ -213,5 +220,7 @@ def purge_runs(spark: SparkSession, data_dir: str, runs: list[str] | None = None
     if staged_dest is not None:
         store.write_version(entries.join(wanted, "run_id", "left_anti"), staged_dest)
     if report_dest is not None:
-        store.write_version(report.join(wanted, "run_id", "left_anti"), report_dest, partition_by="run_id")
-    return rpt.removed_counts(entries, report, wanted)
+        survivors = staged_report(entries.join(wanted, "run_id", "left_anti"), identities, as_of)
+        store.write_version(survivors, report_dest, partition_by="run_id")
+    purged = staged_report(entries.join(wanted, "run_id", "left_semi"), identities, as_of)
+    return rpt.removed_counts(entries, purged, wanted)
