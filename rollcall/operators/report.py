@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import ENABLED, INACTIVE, percent_one_decimal
+from rollcall.functions.text import ENABLED, INACTIVE, email_domain, percent_one_decimal
 from rollcall.operators.ordering import number_in_order
 
 # Defaults of the results screen.
@@ -159,7 +159,7 @@ def mixed_status_accounts(report: DataFrame) -> DataFrame:
 
 def inactive_by_domain(report: DataFrame) -> DataFrame:
     """Per run and email domain ('' without '@'): report rows and inactive rows."""
-    domain = F.when(F.col("email").contains("@"), F.substring_index("email", "@", -1)).otherwise(F.lit(""))
+    domain = F.coalesce(email_domain("email"), F.lit(""))
     return (report.withColumn("domain", domain)
             .groupBy("run_id", "domain")
             .agg(F.count(F.lit(1)).alias("report_rows"),

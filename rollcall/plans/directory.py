@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.operators import directory as dirops
 from rollcall.schemas import IDENTITIES
@@ -60,7 +59,3 @@ def manager_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manager steps from each person to the top of the organisation."""
     return dirops.manager_chain(spark, _identities(spark, data_dir))
 
-
-def typed(df: DataFrame) -> DataFrame:
-    """Cast to the directory's declared column types."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in IDENTITIES.fields])

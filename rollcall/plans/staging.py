@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import staging as stg
-from rollcall.plans.reconcile import DEFAULT_AS_OF, clean_roster, staged_report
+from rollcall.plans.reconcile import DEFAULT_AS_OF, clean_roster
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table
 
@@ -85,7 +85,3 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, day
                                 partition_by="run_id")
     return stg.retention_counts({"roster_entries": (entries, "loaded_at"), "run_log": (log, "logged_at")}, as_of, days)
 
-
-def report_for_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The report a retention run applies to, when none is stored yet."""
-    return staged_report(_entries(spark, data_dir), read_table(spark, data_dir, "identities"), as_of)

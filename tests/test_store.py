@@ -90,3 +90,13 @@ def test_load_snapshot_overwrites_directory_with_its_schema(spark, odd_dir, scra
     assert loaded.schema.names == IDENTITIES.names
     assert [f.dataType for f in spark.read.parquet(dest).schema.fields] == [f.dataType for f in IDENTITIES.fields]
     assert loaded.count() == read_table(spark, odd_dir, "legacy_identities").count()
+
+
+def test_runs_breaking_staging_limits_are_refused_whole(spark, odd_dir):
+    violations = staging_jobs.check_constraints(spark, odd_dir)
+    refused = {r["run_id"] for r in violations.select("run_id").distinct().collect()}
+    accepted = staging_jobs.accepted_entries(spark, odd_dir)
+    entries = read_table(spark, odd_dir, "roster_entries")
+    assert refused
+    assert accepted.where(F.col("run_id").isin(list(refused))).count() == 0
+    assert accepted.count() == entries.where(~F.col("run_id").isin(list(refused))).count()
