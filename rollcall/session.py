@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +52,47 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
 
 
+_SCOPES = threading.local()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job's intermediate table."""
+    """A new, unique folder path under the checkpoint root for one job's intermediate table.
+
+    Inside ``scratch_scope`` the path is recorded, so that it is removed when the scope ends.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    path = f"{root}/{label}-{uuid.uuid4().hex}"
+    for made in getattr(_SCOPES, "stack", []):
+        made.append(path)
+    return path
+
+
+def _delete_path(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, when the block ends, the intermediate tables that the block wrote.
+
+    A long-running stream writes intermediate tables in every micro-batch; wrapping the batch in
+    a scope keeps the checkpoint folder from growing with the number of batches. Frames read
+    from those tables must not be used after the block. Only paths made by ``scratch_path``
+    inside the block are removed.
+    """
+    made: list[str] = []
+    stack = getattr(_SCOPES, "stack", None)
+    if stack is None:
+        stack = _SCOPES.stack = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.remove(made)
+        for path in made:
+            _delete_path(spark, path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

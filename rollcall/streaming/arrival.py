@@ -13,7 +13,9 @@ Sinks, all written so that a batch replayed after a failure rewrites what it wro
   later upload of a run replaces the run's earlier rows and every other run stays.
 
 The stream itself is stateless (no aggregation across batches); the checkpoint only records
-which files were consumed, so a restart resumes with the files not yet processed.
+which files were consumed, so a restart resumes with the files not yet processed. The
+intermediate tables a batch stores are removed when the batch ends, so the checkpoint folder
+does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 
 from rollcall.plans.reconcile import DEFAULT_AS_OF
 from rollcall.plans.uploads import reconcile_upload_frames
-from rollcall.session import scratch_path
+from rollcall.session import scratch_path, scratch_scope
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table, stream_table, table_path
 from rollcall.sources.uploads import MAX_UPLOAD_BYTES
@@ -84,14 +86,16 @@ def reconcile_batch(directory_path: str, outcomes_dir: str, staged_dir: str, rep
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        identities = read_table(spark, directory_path, "identities")
-        frames = reconcile_upload_frames(batch, identities, as_of)
-        (frames["outcomes"].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(outcomes_dir))
-        (frames["staged"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(staged_dir))
-        store.write_report(frames["report"], report_dir)
+        # The batch's intermediate tables are removed once its three sinks are written.
+        with scratch_scope(spark):
+            identities = read_table(spark, directory_path, "identities")
+            frames = reconcile_upload_frames(batch, identities, as_of)
+            (frames["outcomes"].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(outcomes_dir))
+            (frames["staged"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(staged_dir))
+            store.write_report(frames["report"], report_dir)
 
     return run
 

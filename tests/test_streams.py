@@ -109,3 +109,13 @@ def test_latest_progress_stream_equals_batch_across_restart(spark, odd_dir, scra
     got = sorted(tuple(r) for r in spark.read.parquet(result).collect())
     want = sorted(tuple(r) for r in prg.latest_progress(events).collect())
     assert got == want
+
+
+def test_batches_leave_no_intermediate_tables(spark, odd_dir, scratch):
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    before = set(os.listdir(root))
+    base = os.path.join(scratch, "clean-batches")
+    arrival.reconcile_batch(odd_dir, f"{base}/outcomes", f"{base}/staged", f"{base}/report")(
+        read_table(spark, odd_dir, "uploads"), 3)
+    assert set(os.listdir(root)) == before
+    assert spark.read.parquet(f"{base}/outcomes").count() == read_table(spark, odd_dir, "uploads").count()
