@@ -1,20 +1,26 @@
 """Match roster rows to the directory on email OR login, and label each pair.
 
 A literal ``ON email = d.email OR username = d.login`` can only be planned as a nested-loop join
-(roster x directory). It is rebuilt here from two equi-joins, each of which Spark can
-hash-partition (or broadcast, when its statistics show the directory side is small):
-
-1. roster LEFT JOIN directory ON email: the pairs equal on email, plus one null-padded row for
-   each roster row that has no email pair;
-2. (roster tagged "all") UNION (the rows without an email pair, tagged "none") LEFT JOIN
-   directory ON login. From "all" rows it keeps the login pairs whose emails are *not* equal
-   (``NOT coalesce(e = d.email, false)``, so a null directory email still pairs by login): a pair
-   equal on both keys was already produced by step 1. From "none" rows it keeps only the
-   null-padded rows, which are the roster rows with no pair on either key.
-
-The three parts are disjoint and their bag union is the OR-join: no row id and no ``distinct``,
-so real duplicate directory rows stay duplicates. The roster is shuffled once per key (twice in
-all), instead of once per part.
+(roster x directory). It is rebuilt here as the bag union of three disjoint parts, each made of
+equi-joins that Spark can hash-partition (or broadcast, when statistics show the directory side
+is small):
+
+1. pairs equal on email (inner join);
+2. pairs equal on login whose emails are *not* equal (``NOT coalesce(e = d.email, false)``, so a
+   null directory email still pairs by login), an inner join;
+3. roster rows with no pair on either key: anti-joins against the directory's *distinct* emails,
+   then its distinct logins, padded with nulls.
+
+No row id and no ``distinct`` of pairs is needed, so real duplicate directory rows stay
+duplicates.
+
+Skew. One key may be held by a large share of the directory (a shared team mailbox, or the empty
+login). The inner joins salt such keys: directory rows of a key held more than ``hot_key_rows``
+times are spread over ``salts`` slices, and the roster rows with that key are copied to every
+slice, so the key's pairs are produced by ``salts`` tasks instead of one. The hot-key list is
+broadcast; it holds at most (directory rows / ``hot_key_rows``) keys. The anti-joins read each
+directory key once, so the directory side of those joins cannot be skewed, and adaptive execution
+splits skewed roster partitions of every join.
 """
 
 from __future__ import annotations
@@ -25,6 +31,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import ENABLED, INACTIVE, timestamp_text
 
 DIRECTORY_FIELDS = ["directory_id", "matched_email", "matched_upn", "matched_terminated_at"]
+# A directory key held by more rows than this is split over several tasks.
+HOT_KEY_ROWS = 100_000
+# Slices a hot key is split into.
+SALTS = 32
 
 
 def _directory_side(directory: DataFrame) -> DataFrame:
@@ -37,32 +47,63 @@ def _directory_side(directory: DataFrame) -> DataFrame:
     )
 
 
-def match_any_key(roster: DataFrame, directory: DataFrame,
-                  email: str = "email", username: str = "username") -> DataFrame:
+def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                      condition: Column | None = None, hot_key_rows: int = HOT_KEY_ROWS,
+                      salts: int = SALTS, spread: str = "directory_id") -> DataFrame:
+    """Inner join on ``left_key = right_key`` (plus ``condition``), with hot right keys salted.
+
+    Right rows of a key held more than ``hot_key_rows`` times get a slice number from a hash of
+    ``spread``; left rows with that key are copied once per slice. Every pair is still produced
+    exactly once. The broadcast hot-key list has at most (right rows / ``hot_key_rows``) keys.
+    """
+    hot = (right.groupBy(F.col(right_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_key_rows).select("_hot_key"))
+    hot_right = right.join(F.broadcast(hot), F.col(right_key) == F.col("_hot_key"), "left")
+    salted_right = hot_right.select(
+        *right.columns,
+        F.when(F.col("_hot_key").isNotNull(), F.pmod(F.xxhash64(spread), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int").alias("_salt_r"))
+    hot_left = left.join(F.broadcast(hot), F.col(left_key) == F.col("_hot_key"), "left")
+    copies = F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_left = hot_left.select(*left.columns, F.explode(copies).alias("_salt_l"))
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
+    if condition is not None:
+        on = on & condition
+    return salted_left.join(salted_right, on, "inner").drop("_salt_l", "_salt_r")
+
+
+def match_any_key(roster: DataFrame, directory: DataFrame, email: str = "email", username: str = "username",
+                  hot_key_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
     """Left outer join of ``roster`` to ``directory`` on email = d.email OR username = d.login.
 
     Exact and case-sensitive; nulls never match. One row per matching pair (a pair equal on both
     keys counts once) and one null-padded row per roster row without any pair. Adds
     directory_id, matched_email, matched_upn and matched_terminated_at to the roster columns.
-    ``directory.id`` must be non-null: a null directory_id marks a roster row without a pair.
     """
     roster_cols = roster.columns
     out = roster_cols + DIRECTORY_FIELDS
-    paired = F.col("directory_id").isNotNull()
-
     by_email_side = _directory_side(directory).where(F.col("matched_email").isNotNull()).drop("d_login")
-    by_email = roster.join(by_email_side, F.col(email) == F.col("matched_email"), "left")
-    email_pairs = by_email.where(paired).select(*out)
-    no_email_pair = by_email.where(~paired).select(*roster_cols)
-
-    tagged = (roster.withColumn("_no_email_pair", F.lit(False))
-              .unionByName(no_email_pair.withColumn("_no_email_pair", F.lit(True))))
     by_login_side = _directory_side(directory).where(F.col("d_login").isNotNull())
-    on_login = (F.col(username) == F.col("d_login")) & (
-        F.col("_no_email_pair") | ~F.coalesce(F.col(email) == F.col("matched_email"), F.lit(False)))
-    by_login = tagged.join(by_login_side, on_login, "left")
-    keep = (~F.col("_no_email_pair") & paired) | (F.col("_no_email_pair") & ~paired)
-    return email_pairs.unionByName(by_login.where(keep).select(*out))
+
+    email_pairs = salted_inner_join(roster, by_email_side, email, "matched_email",
+                                    hot_key_rows=hot_key_rows, salts=salts)
+    not_equal_email = ~F.coalesce(F.col(email) == F.col("matched_email"), F.lit(False))
+    login_pairs = salted_inner_join(roster, by_login_side, username, "d_login", not_equal_email,
+                                    hot_key_rows=hot_key_rows, salts=salts)
+
+    emails = by_email_side.select(F.col("matched_email").alias("_d_email")).distinct()
+    logins = by_login_side.select(F.col("d_login").alias("_d_login")).distinct()
+    unmatched = (roster.join(emails, F.col(email) == F.col("_d_email"), "left_anti")
+                 .join(logins, F.col(username) == F.col("_d_login"), "left_anti"))
+    typed_nulls = {
+        "directory_id": F.lit(None).cast("bigint"),
+        "matched_email": F.lit(None).cast("string"),
+        "matched_upn": F.lit(None).cast("string"),
+        "matched_terminated_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    return (email_pairs.select(*out)
+            .unionByName(login_pairs.select(*out))
+            .unionByName(unmatched.select(*roster_cols, *[typed_nulls[c].alias(c) for c in DIRECTORY_FIELDS])))
 
 
 def as_timestamp(value) -> Column:

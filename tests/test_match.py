@@ -80,9 +80,12 @@ def test_rewrite_equals_literal_or_join(spark, roster, directory):
     d_rows = [(i + 1, e, lg, None) for i, (e, lg) in enumerate(directory)]
     r_df = spark.createDataFrame(r_rows, "run_id string, username string, email string")
     d_df = _directory(spark, d_rows) if d_rows else spark.createDataFrame([], DIRECTORY_SCHEMA)
-    got = Counter((r["run_id"], r["username"], r["email"], r["directory_id"])
-                  for r in match_any_key(r_df, d_df).collect())
-    assert got == _literal_or_join(r_rows, [(i, e, lg) for i, e, lg, _ in d_rows])
+    want = _literal_or_join(r_rows, [(i, e, lg) for i, e, lg, _ in d_rows])
+    # Salting every key held more than once exercises the split path on these tiny inputs.
+    for hot_key_rows, salts in ((100_000, 32), (1, 3)):
+        got = Counter((r["run_id"], r["username"], r["email"], r["directory_id"])
+                      for r in match_any_key(r_df, d_df, hot_key_rows=hot_key_rows, salts=salts).collect())
+        assert got == want
 
 
 def test_plan_has_no_nested_loop_or_cartesian(spark):
