@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import ENABLED, INACTIVE, email_domain, percent_one_decimal
+from rollcall.operators.match import as_timestamp, salted_inner_join
 from rollcall.operators.ordering import number_in_order
 
 # Defaults of the results screen.
@@ -168,7 +169,6 @@ def inactive_by_domain(report: DataFrame) -> DataFrame:
 
 def terminated_enabled_audit(pairs: DataFrame, as_of) -> DataFrame:
     """Enabled pairs whose directory person has a termination date at or before ``as_of``."""
-    from rollcall.operators.match import as_timestamp
     return (pairs.where(F.col("matched_email").isNotNull()
                         & F.col("matched_terminated_at").isNotNull()
                         & (F.col("matched_terminated_at") <= as_timestamp(as_of)))
@@ -205,16 +205,18 @@ def account_history(clean: DataFrame, report: DataFrame) -> DataFrame:
 def case_only_misses(report: DataFrame, directory: DataFrame) -> DataFrame:
     """Unmatched report rows and the directory people they would match ignoring letter case.
 
-    The OR of the two case-folded keys is again split into disjoint equi-joins.
+    The OR of the two case-folded keys is again split into disjoint equi-joins, with hot keys
+    salted as in the match.
     """
     miss = (report.where(F.col("directory_id").isNull())
             .select("run_id", "username", F.lower("email").alias("le"), F.lower("username").alias("lu")))
     d = directory.select(F.col("id").alias("candidate_id"), F.lower("email").alias("de"), F.lower("login").alias("dl"))
     both = F.coalesce(F.col("lu") == F.col("dl"), F.lit(False))
-    by_email = (miss.join(d, miss["le"] == d["de"])
+    by_email = (salted_inner_join(miss, d.where(F.col("de").isNotNull()), "le", "de", spread="candidate_id")
                 .select("run_id", "username", "candidate_id",
                         F.when(both, F.lit("both")).otherwise(F.lit("email")).alias("via")))
-    by_login = (miss.join(d, (miss["lu"] == d["dl"]) & ~F.coalesce(miss["le"] == d["de"], F.lit(False)))
+    not_email = ~F.coalesce(F.col("le") == F.col("de"), F.lit(False))
+    by_login = (salted_inner_join(miss, d.where(F.col("dl").isNotNull()), "lu", "dl", not_email, spread="candidate_id")
                 .select("run_id", "username", "candidate_id", F.lit("login").alias("via")))
     return by_email.unionByName(by_login)
 
