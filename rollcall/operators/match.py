@@ -47,17 +47,37 @@ def _directory_side(directory: DataFrame) -> DataFrame:
     )
 
 
+def directory_keys(directory: DataFrame) -> DataFrame:
+    """Every non-null email and login of the directory with the number of rows holding it.
+
+    One aggregate serves both uses of the directory's keys: the distinct keys for the anti-joins
+    and the hot keys for salting. Columns: kind ('email' or 'login'), key, holders.
+    """
+    kinds = F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("key")),
+        F.struct(F.lit("login").alias("kind"), F.col("login").alias("key"))))
+    return (directory.select(kinds.alias("k")).select("k.kind", "k.key").where(F.col("key").isNotNull())
+            .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("holders")))
+
+
+def hot_keys(keys: DataFrame, kind: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys of one kind held by more than ``hot_key_rows`` rows: at most rows / ``hot_key_rows`` keys."""
+    return keys.where((F.col("kind") == kind) & (F.col("holders") > hot_key_rows)).select(F.col("key").alias("_hot_key"))
+
+
 def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                       condition: Column | None = None, hot_key_rows: int = HOT_KEY_ROWS,
-                      salts: int = SALTS, spread: str = "directory_id") -> DataFrame:
+                      salts: int = SALTS, spread: str = "directory_id", hot: DataFrame | None = None) -> DataFrame:
     """Inner join on ``left_key = right_key`` (plus ``condition``), with hot right keys salted.
 
     Right rows of a key held more than ``hot_key_rows`` times get a slice number from a hash of
     ``spread``; left rows with that key are copied once per slice. Every pair is still produced
-    exactly once. The broadcast hot-key list has at most (right rows / ``hot_key_rows``) keys.
+    exactly once. The broadcast hot-key list (``hot``, column ``_hot_key``, computed from
+    ``right`` when not given) has at most (right rows / ``hot_key_rows``) keys.
     """
-    hot = (right.groupBy(F.col(right_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_key_rows).select("_hot_key"))
+    if hot is None:
+        hot = (right.groupBy(F.col(right_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > hot_key_rows).select("_hot_key"))
     hot_right = right.join(F.broadcast(hot), F.col(right_key) == F.col("_hot_key"), "left")
     salted_right = hot_right.select(
         *right.columns,
@@ -84,15 +104,16 @@ def match_any_key(roster: DataFrame, directory: DataFrame, email: str = "email",
     out = roster_cols + DIRECTORY_FIELDS
     by_email_side = _directory_side(directory).where(F.col("matched_email").isNotNull()).drop("d_login")
     by_login_side = _directory_side(directory).where(F.col("d_login").isNotNull())
+    keys = directory_keys(directory)
 
-    email_pairs = salted_inner_join(roster, by_email_side, email, "matched_email",
-                                    hot_key_rows=hot_key_rows, salts=salts)
+    email_pairs = salted_inner_join(roster, by_email_side, email, "matched_email", salts=salts,
+                                    hot=hot_keys(keys, "email", hot_key_rows))
     not_equal_email = ~F.coalesce(F.col(email) == F.col("matched_email"), F.lit(False))
-    login_pairs = salted_inner_join(roster, by_login_side, username, "d_login", not_equal_email,
-                                    hot_key_rows=hot_key_rows, salts=salts)
+    login_pairs = salted_inner_join(roster, by_login_side, username, "d_login", not_equal_email, salts=salts,
+                                    hot=hot_keys(keys, "login", hot_key_rows))
 
-    emails = by_email_side.select(F.col("matched_email").alias("_d_email")).distinct()
-    logins = by_login_side.select(F.col("d_login").alias("_d_login")).distinct()
+    emails = keys.where(F.col("kind") == "email").select(F.col("key").alias("_d_email"))
+    logins = keys.where(F.col("kind") == "login").select(F.col("key").alias("_d_login"))
     unmatched = (roster.join(emails, F.col(email) == F.col("_d_email"), "left_anti")
                  .join(logins, F.col(username) == F.col("_d_login"), "left_anti"))
     typed_nulls = {
