@@ -64,7 +64,7 @@ def reconcile_staged(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     if report_dir is None:
         return report
     store.write_report(report, report_dir)
-    stored = spark.read.parquet(report_dir)
+    stored = store.read_report(spark, report_dir)
     if run_log_dir is not None:
         store.append_run_log(store.match_log_rows(_runs(entries), stored, as_of), run_log_dir)
     return stored.select(*[c for c in report.columns])

@@ -80,7 +80,7 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, day
         store.write_version(stg.retention_split(entries, "loaded_at", as_of, days)[0], f"{base}/roster_entries")
         store.write_version(stg.retention_split(log, "logged_at", as_of, days)[0], f"{base}/run_log")
         if report_dir is not None:
-            report = spark.read.parquet(report_dir)
+            report = store.read_report(spark, report_dir)
             store.write_version(stg.retention_split(report, "generated_at", as_of, days)[0], f"{base}/report",
                                 partition_by="run_id")
     return stg.retention_counts({"roster_entries": (entries, "loaded_at"), "run_log": (log, "logged_at")}, as_of, days)

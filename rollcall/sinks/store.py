@@ -27,6 +27,11 @@ def write_report(report: DataFrame, path: str) -> None:
      .partitionBy("run_id").parquet(path))
 
 
+def read_report(spark, path: str) -> DataFrame:
+    """The stored report with its declared schema (an empty report has no data files to infer from)."""
+    return spark.read.schema(REPORT).parquet(path)
+
+
 def match_log_rows(runs: DataFrame, report: DataFrame, as_of) -> DataFrame:
     """One run-log row per run: INFO when the match wrote rows, else ERROR with the reason."""
     counts = report.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))

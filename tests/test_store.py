@@ -100,3 +100,9 @@ def test_runs_breaking_staging_limits_are_refused_whole(spark, odd_dir):
     assert refused
     assert accepted.where(F.col("run_id").isin(list(refused))).count() == 0
     assert accepted.count() == entries.where(~F.col("run_id").isin(list(refused))).count()
+
+
+def test_an_empty_report_reads_back_empty(spark, scratch):
+    report_dir = os.path.join(scratch, "empty-report")
+    store.write_report(spark.createDataFrame([], store.REPORT), report_dir)
+    assert store.read_report(spark, report_dir).count() == 0
