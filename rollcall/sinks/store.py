@@ -20,11 +20,25 @@ MATCH_DONE = "Cruce completado exitosamente"
 MATCH_EMPTY = "No se generaron registros de cruce"
 
 
+def by_run(df: DataFrame) -> DataFrame:
+    """Rows grouped by run before a partitioned write: few files per run, a large run split.
+
+    Without it every task writes one file for each run it holds. The rebalance hint lets adaptive
+    execution merge small runs into few tasks and split a run that holds a large share of the
+    rows over several.
+    """
+    return df.hint("rebalance", "run_id")
+
+
+def write_runs(df: DataFrame, path: str) -> None:
+    """Replace the partitions of the runs present in ``df`` under ``path``; other runs stay."""
+    (by_run(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Replace the report partitions of the runs present in ``report``; other runs stay."""
-    (report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT.fields])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+    write_runs(report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT.fields]), path)
 
 
 def read_report(spark, path: str) -> DataFrame:
@@ -54,6 +68,8 @@ def append_run_log(rows: DataFrame, path: str) -> None:
 
 def write_version(df: DataFrame, dest: str, partition_by: str | None = None) -> None:
     """Write ``df`` as a complete new table at ``dest`` (which must not be ``df``'s source)."""
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

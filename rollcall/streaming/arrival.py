@@ -93,8 +93,7 @@ def reconcile_batch(directory_path: str, outcomes_dir: str, staged_dir: str, rep
             (frames["outcomes"].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(outcomes_dir))
-            (frames["staged"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(staged_dir))
+            store.write_runs(frames["staged"], staged_dir)
             store.write_report(frames["report"], report_dir)
 
     return run
