@@ -31,10 +31,16 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import ENABLED, INACTIVE, timestamp_text
 
 DIRECTORY_FIELDS = ["directory_id", "matched_email", "matched_upn", "matched_terminated_at"]
-# A directory key held by more rows than this is split over several tasks.
+# A directory key held by more rows than this is split over several tasks, and the number of
+# slices it is split into. Sessions may override both with the settings named beside them.
 HOT_KEY_ROWS = 100_000
-# Slices a hot key is split into.
+HOT_KEY_ROWS_SETTING = "rollcall.match.hotKeyRows"
 SALTS = 32
+SALTS_SETTING = "rollcall.match.salts"
+
+
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(name, str(default)))
 
 
 def _directory_side(directory: DataFrame) -> DataFrame:
@@ -93,13 +99,17 @@ def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
 
 
 def match_any_key(roster: DataFrame, directory: DataFrame, email: str = "email", username: str = "username",
-                  hot_key_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
+                  hot_key_rows: int | None = None, salts: int | None = None) -> DataFrame:
     """Left outer join of ``roster`` to ``directory`` on email = d.email OR username = d.login.
 
     Exact and case-sensitive; nulls never match. One row per matching pair (a pair equal on both
     keys counts once) and one null-padded row per roster row without any pair. Adds
     directory_id, matched_email, matched_upn and matched_terminated_at to the roster columns.
+    ``hot_key_rows`` and ``salts`` default to the session settings ``rollcall.match.hotKeyRows`` and
+    ``rollcall.match.salts``, else 100,000 and 32.
     """
+    hot_key_rows = _setting(roster, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS) if hot_key_rows is None else hot_key_rows
+    salts = _setting(roster, SALTS_SETTING, SALTS) if salts is None else salts
     roster_cols = roster.columns
     out = roster_cols + DIRECTORY_FIELDS
     by_email_side = _directory_side(directory).where(F.col("matched_email").isNotNull()).drop("d_login")

@@ -126,3 +126,21 @@ def test_dedup_ignores_partitioning(spark):
     b = {tuple(r) for r in clean_staged(_entries(spark, rows).repartition(13)).collect()}
     assert a == b and len(a) == 7
     assert all(r[5] < 7 for r in a)
+
+
+def test_session_settings_choose_the_hot_key_split(spark):
+    # Made-up keys: one login held by many directory rows.
+    directory = _directory(spark, [(i, None, "shared", None) for i in range(1, 41)])
+    roster = spark.createDataFrame([("r", "shared", "s@x.test"), ("r", "other", "o@x.test")],
+                                   "run_id string, username string, email string")
+    want = Counter([("r", "shared", i) for i in range(1, 41)] + [("r", "other", None)])
+    spark.conf.set("rollcall.match.hotKeyRows", "5")
+    spark.conf.set("rollcall.match.salts", "4")
+    try:
+        pairs = match_any_key(roster, directory)
+        got = Counter((r["run_id"], r["username"], r["directory_id"]) for r in pairs.collect())
+        assert "_salt" not in "".join(pairs.columns)
+    finally:
+        spark.conf.unset("rollcall.match.hotKeyRows")
+        spark.conf.unset("rollcall.match.salts")
+    assert got == want
