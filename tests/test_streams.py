@@ -119,3 +119,24 @@ def test_batches_leave_no_intermediate_tables(spark, odd_dir, scratch):
         read_table(spark, odd_dir, "uploads"), 3)
     assert set(os.listdir(root)) == before
     assert spark.read.parquet(f"{base}/outcomes").count() == read_table(spark, odd_dir, "uploads").count()
+
+
+def test_watched_folder_is_reconciled_end_to_end(spark, odd_dir, scratch):
+    folder = os.path.join(scratch, "dropped")
+    os.makedirs(folder)
+    login = read_table(spark, odd_dir, "identities").where(F.col("login").isNotNull()).orderBy("id").first()["login"]
+    # Made-up roster files for the test: one known login, one unknown account, and a file of the wrong type.
+    with open(os.path.join(folder, "lista.xls"), "wb") as fh:
+        fh.write(f"usuario;correo\n{login};nadie@x.test\nzz-unknown;zz@x.test\n".encode())
+    with open(os.path.join(folder, "notas.txt"), "wb") as fh:
+        fh.write(b"usuario;correo\n")
+    out_dir = os.path.join(scratch, "folder-out")
+    arrival.start_reconcile_stream(arrival.folder_uploads(spark, folder), odd_dir, out_dir,
+                                   os.path.join(scratch, "folder-cp")).awaitTermination()
+    outcomes = {r["source_file"]: r for r in spark.read.parquet(os.path.join(out_dir, "outcomes")).collect()}
+    assert set(outcomes) == {"lista.xls", "notas.txt"}
+    assert outcomes["lista.xls"]["succeeded"] and outcomes["lista.xls"]["total"] >= 2
+    assert outcomes["lista.xls"]["inactive"] >= 1
+    assert not outcomes["notas.txt"]["succeeded"]
+    staged = spark.read.parquet(os.path.join(out_dir, "staged"))
+    assert {r["username"] for r in staged.collect()} == {login, "zz-unknown"}
