@@ -22,7 +22,7 @@ class PerfectHash:
 
     @staticmethod
     def _bits(keys: np.ndarray, level: int, n_words: int) -> np.ndarray:
-        return mix(keys + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(n_words * 64)
+        return mix(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(n_words * 64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:

@@ -115,23 +115,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
+        from rollcall.llm.encoding import TextEncoder
 
-        tokenizer = None
         target, number = open_folder(folder), TaskContext.get().partitionId()
         name, attempt = f"shard-{number:05d}", uuid.uuid4().hex
         doc_ids, nulls, ends, total, payload = [], [], [], 0, None
         for batch in portions(batches, "text", 1_000_000):
             if payload is None:
-                tokenizer = Tokenizer.from_str(model.value)
+                encoder = TextEncoder(model.value)
                 payload = target.open_output_stream(f"{name}.ids.{attempt}")
             column = batch.column("doc_id")
             doc_ids.append(column.fill_null(0).to_numpy())
             nulls.append(column.is_null().to_numpy(zero_copy_only=False))
-            for encoded in tokenizer.encode_batch_fast([t or "" for t in batch.column("text").to_pylist()], add_special_tokens=False):
-                ids = np.array([*encoded.ids, END_ID], "<u4")
-                payload.write(ids.tobytes())
-                total += len(ids)
+            for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
+                payload.write(ids + END_ID.to_bytes(4, "little"))
+                total += len(ids) // 4 + 1
                 ends.append(total)
         if payload is None:
             return
