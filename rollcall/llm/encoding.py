@@ -12,7 +12,7 @@ _MEMOS: dict[int, dict[bytes, bytes]] = {}
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned ids of ``width`` bytes: two if the vocabulary fits them, else four.
 
     With a tokenizer that drops white space, the ids of a text are those of its words one after another, so each distinct
     word is encoded once per worker. With any other tokenizer whole texts are encoded.
@@ -20,12 +20,13 @@ class TextEncoder:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.memo = _MEMOS.setdefault(hash(model), {})
         parts = self._encode(["to  be\n\tor", "to", "be", "or"])
         self.by_word = parts[0] == b"".join(parts[1:])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:

@@ -2,7 +2,8 @@
 
 A folder holds numbered shards, in ascending order of doc_id. Each shard has two files:
 
-- ``shard-N.ids``: the ids of its documents, one after another, as little-endian unsigned 32-bit integers;
+- ``shard-N.ids``: the ids of its documents, one after another, as little-endian unsigned integers, of 16 bits if the
+  tokenizer's vocabulary fits them and else of 32;
 - ``shard-N.index``: a header and the arrays that it names. A minimal perfect hash maps a key to a slot. The slot holds a
   fingerprint of the key, which tells missing keys apart, and the document's row, whose start and end the index lists.
 
@@ -56,13 +57,14 @@ def repeats_before(doc_ids: np.ndarray, nulls: np.ndarray) -> np.ndarray:
     return place - np.maximum.accumulate(np.where(fresh, place, 0))
 
 
-def encode_index(doc_ids: np.ndarray, nulls: np.ndarray, ends: np.ndarray) -> bytes:
+def encode_index(doc_ids: np.ndarray, nulls: np.ndarray, ends: np.ndarray, width: int) -> bytes:
     keys = key_hashes(doc_ids, nulls, repeats_before(doc_ids, nulls))
     perfect = PerfectHash.build(keys)
     slot = perfect.number(keys)
     rows, prints = np.empty(len(keys), "<u4"), np.empty(len(keys), "<u4")
     rows[slot], prints[slot] = np.arange(len(keys)), (mix(keys) >> np.uint64(32)).astype("<u4")
     arrays = {"doc_ids": doc_ids.astype("<i8"), "nulls": nulls.astype("u1"), "ends": ends.astype("<u8"), "fingerprints": prints, "rows": rows,
+              "width": np.array([width], "u1"),
               **{f"level{k}": bits.astype("<u8") for k, bits in enumerate(perfect.levels)}}
     header = json.dumps([[name, a.dtype.str, len(a)] for name, a in arrays.items()]).encode()
     return b"".join([MAGIC, len(header).to_bytes(8, "little"), header, *(a.tobytes() for a in arrays.values())])
@@ -82,6 +84,7 @@ class TokenShard:
             at += self.arrays[name].nbytes
         self.perfect = PerfectHash([a for name, a in self.arrays.items() if name.startswith("level")])
         self.starts = np.concatenate([np.zeros(1, np.uint64), self.arrays["ends"][:-1]]).astype(np.int64)
+        self.width = int(self.arrays["width"][0])  # bytes of an id
         self.payload = folder.open_input_file(f"shard-{number:05d}.ids")
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
@@ -90,14 +93,15 @@ class TokenShard:
         held = (slot >= 0) & (self.arrays["fingerprints"][slot] == (mix(keys) >> np.uint64(32)).astype(np.uint32)) if len(self.starts) else slot >= 0
         return np.where(held, self.arrays["rows"][slot].astype(np.int64), -1)
 
-    def read_row(self, row: int) -> bytes:
+    def read_row(self, row: int) -> np.ndarray:
         start, end = int(self.starts[row]), int(self.arrays["ends"][row])
-        return self.payload.read_at(4 * (end - start), 4 * start)
+        data = self.payload.read_at(self.width * (end - start), self.width * start)
+        return np.frombuffer(data, f"<u{self.width}").astype("<u4")
 
     def ids(self, doc_id: int | None, repeat: int = 0) -> np.ndarray | None:
         """Ids of a document, or None; ``repeat`` chooses among rows that share a doc_id."""
         row = int(self.rows(key_hashes(np.array([doc_id or 0]), np.array([doc_id is None]), np.array([repeat])))[0])
-        return None if row < 0 else np.frombuffer(self.read_row(row), "<u4")
+        return None if row < 0 else self.read_row(row)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -128,14 +132,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
             doc_ids.append(column.fill_null(0).to_numpy())
             nulls.append(column.is_null().to_numpy(zero_copy_only=False))
             for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
-                payload.write(ids + END_ID.to_bytes(4, "little"))
-                total += len(ids) // 4 + 1
+                payload.write(ids + END_ID.to_bytes(encoder.width, "little"))
+                total += len(ids) // encoder.width + 1
                 ends.append(total)
         if payload is None:
-            return
+            return  # an empty partition has no shard
         payload.close()
         with target.open_output_stream(f"{name}.index.{attempt}") as index:
-            index.write(encode_index(np.concatenate(doc_ids), np.concatenate(nulls), np.array(ends)))
+            index.write(encode_index(np.concatenate(doc_ids), np.concatenate(nulls), np.array(ends), encoder.width))
         for kind in ("ids", "index"):
             target.move(f"{name}.{kind}.{attempt}", f"{name}.{kind}")
         yield pa.RecordBatch.from_pydict({"shard": pa.array([number], pa.int32()), "n_docs": [len(ends)], "n_ids": [total]})
@@ -163,7 +167,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64(), mask=nulls), "start": pa.array(shard.starts[rows] + base, pa.int64()),
                     "n_tokens": pa.array(shard.arrays["ends"].astype(np.int64)[rows] - shard.starts[rows], pa.int64()),
-                    "ids_crc32": pa.array([zlib.crc32(shard.read_row(row)) for row in rows], pa.int64())})
+                    "ids_crc32": pa.array([zlib.crc32(shard.read_row(row).tobytes()) for row in rows], pa.int64())})
 
     spread = placed.repartitionByRange(max(1, shards.count()), "shard")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
