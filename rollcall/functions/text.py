@@ -26,7 +26,7 @@ ENABLED = "Habilitado"
 INACTIVE = "Inactivo"
 
 # Run ids are upper- or lower-case UUIDs: 8-4-4-4-12 hexadecimal digits.
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -103,52 +103,32 @@ def snapshot_diff(legacy: DataFrame, current: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
-def manager_chain(spark: SparkSession, directory: DataFrame, max_rounds: int = 64) -> DataFrame:
+def manager_chain(spark: SparkSession, directory: DataFrame) -> DataFrame:
     """Steps from each person to the top of the organisation by manager codes, by pointer doubling.
 
     The holder of a position is its lowest id. Each person points to the holder of its manager
     code; a person is top when that code is null, 0, held by nobody or its own position. Each
-    round doubles the jump length, so a chain of depth d resolves in about log2(d) rounds; when
-    a round resolves nobody new, the rest lead into loops and get null. Every round's state is
-    written to the checkpoint folder so the plan does not grow with the rounds.
+    round doubles the jump length, so a chain of depth d resolves in about log2(d) rounds. Only people
+    without a result go into the next round. When a round resolves nobody, the rest lead into loops
+    and get null.
     """
     people = directory.select("id", "position_code", "manager_code")
     holders = people.where(F.col("position_code").isNotNull()).groupBy("position_code").agg(
         F.min("id").alias("holder"))
-    linked = (people.join(holders.withColumnRenamed("position_code", "manager_code"), "manager_code", "left")
-              .select("id", "position_code", "manager_code", "holder"))
+    linked = people.join(holders.withColumnRenamed("position_code", "manager_code"), "manager_code", "left")
     is_top = (F.col("manager_code").isNull() | (F.col("manager_code") == 0) | F.col("holder").isNull()
-              | (F.col("manager_code") == F.col("position_code")))
-    # State per person: jump target, steps to it, and once resolved its depth and top position.
-    state = linked.select(
-        "id",
-        F.when(is_top, F.lit(None).cast("bigint")).otherwise(F.col("holder")).alias("target"),
-        F.when(is_top, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        F.when(is_top, F.lit(0)).alias("depth"),
-        F.when(is_top, F.col("position_code")).alias("top_position"),
-    )
-    state = _materialize(spark, state, "manager-chain")
-    resolved = state.where(F.col("depth").isNotNull()).count()
-    for _ in range(max_rounds):
-        t = state.select(F.col("id").alias("t_id"), F.col("target").alias("t_target"), F.col("dist").alias("t_dist"),
-                         F.col("depth").alias("t_depth"), F.col("top_position").alias("t_top"))
-        stepped = state.join(t, state["target"] == t["t_id"], "left")
-        open_ = F.col("depth").isNull() & F.col("t_id").isNotNull()
-        done_now = open_ & F.col("t_depth").isNotNull()
-        nxt = stepped.select(
-            "id",
-            F.when(done_now, F.lit(None).cast("bigint")).when(open_, F.col("t_target")).otherwise(F.col("target")).alias("target"),
-            F.when(open_ & ~done_now, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(done_now, F.col("dist") + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(done_now, F.col("t_top")).otherwise(F.col("top_position")).alias("top_position"),
-        )
-        state = _materialize(spark, nxt, "manager-chain")
-        now = state.where(F.col("depth").isNotNull()).count()
-        if now == resolved:
+              | (F.col("manager_code") == people["position_code"]))
+    linked = materialize(linked.select("id", people["position_code"], "holder", is_top.alias("top")), "manager-chain")
+    resolved = linked.where("top").select("id", F.lit(0).alias("depth"), F.col("position_code").alias("top_position"))
+    left = linked.where("not coalesce(top, false)").select("id", F.col("holder").alias("target"), F.lit(1).alias("dist"))
+    while True:
+        ends = resolved.select(F.col("id").alias("target"), "depth", "top_position")
+        jumps = left.select(F.col("id").alias("target"), F.col("target").alias("next"), F.col("dist").alias("more"))
+        stepped = materialize(left.join(ends, "target", "left").join(jumps, "target", "left"), "manager-chain")
+        done = stepped.where(F.col("depth").isNotNull()).select("id", (F.col("dist") + F.col("depth")).alias("depth"), "top_position")
+        left = stepped.where(F.col("depth").isNull()).select("id", F.col("next").alias("target"), (F.col("dist") + F.col("more")).alias("dist"))
+        if done.isEmpty():
             break
-        resolved = now
-    return state.select("id", F.col("depth").cast("int").alias("depth"), F.col("top_position").cast("int").alias("top_position"))
-
-
-def _materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    return materialize(df, label)
+        resolved = resolved.unionByName(done)
+    loops = left.select("id", F.lit(None).cast("int").alias("depth"), F.lit(None).cast("int").alias("top_position"))
+    return resolved.unionByName(loops).select("id", F.col("depth").cast("int"), F.col("top_position").cast("int"))

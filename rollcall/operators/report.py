@@ -176,10 +176,12 @@ def terminated_enabled_audit(pairs: DataFrame, as_of) -> DataFrame:
                     F.col("matched_terminated_at").alias("terminated_at")))
 
 
-def unlisted_directory_people(report: DataFrame, directory: DataFrame) -> DataFrame:
-    """Directory people that no report row of any run paired with."""
-    paired = report.select(F.col("directory_id").alias("id")).where(F.col("id").isNotNull())
-    return directory.join(paired, "id", "left_anti").select("id", "email", "login", "terminated_at")
+def unlisted_directory_people(clean: DataFrame, directory: DataFrame) -> DataFrame:
+    """Directory people whose email and login no cleaned roster row holds. No pairs are built for this."""
+    emails, usernames = (clean.select(F.col(c).alias(f"listed_{c}")).distinct() for c in ("email", "username"))
+    unlisted = directory.join(emails, F.col("email") == F.col("listed_email"), "left_anti")
+    unlisted = unlisted.join(usernames, F.col("login") == F.col("listed_username"), "left_anti")
+    return unlisted.select("id", "email", "login", "terminated_at")
 
 
 def account_history(clean: DataFrame, report: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over the staged roster and the directory: the match report and what is read from it.
 
 Each job takes a session and the folder holding the tables and returns a DataFrame. Parameters
-default to the values the results screen and the maintenance procedures use; ``as_of`` stands
+default to the values the results screen and the maintenance procedures use; ``report_dir`` names a
+report stored by ``reconcile_staged``, which is then read instead of matching again; ``as_of`` stands
 for the wall clock and is an argument so that re-runs are reproducible.
 """
 
@@ -52,19 +53,24 @@ def _runs(entries: DataFrame) -> DataFrame:
     return entries.select("run_id").distinct()
 
 
+def _report(spark: SparkSession, entries: DataFrame, identities: DataFrame, as_of, report_dir: str | None) -> DataFrame:
+    """The stored report if ``report_dir`` names one, else the report matched anew."""
+    return staged_report(entries, identities, as_of) if report_dir is None else store.read_report(spark, report_dir)
+
+
 def reconcile_staged(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      report_dir: str | None = None, run_log_dir: str | None = None) -> DataFrame:
     """Match every staged run against the directory on email or login and label each pair.
 
     With ``report_dir`` the report is written partitioned by run_id (a re-run replaces only its
-    own runs) and read back; with ``run_log_dir`` one log row per run is appended.
+    own runs, also one that now has no rows) and these runs are read back; with ``run_log_dir`` one log row per run is appended.
     """
     entries, identities = _inputs(spark, data_dir)
     report = staged_report(entries, identities, as_of)
     if report_dir is None:
         return report
-    store.write_report(report, report_dir)
-    stored = store.read_report(spark, report_dir)
+    store.write_report(report, report_dir, _runs(entries))
+    stored = store.read_report(spark, report_dir).join(_runs(entries), "run_id", "left_semi")
     if run_log_dir is not None:
         store.append_run_log(store.match_log_rows(_runs(entries), stored, as_of), run_log_dir)
     return stored.select(*[c for c in report.columns])
@@ -81,22 +87,22 @@ def reconcile_active_directory(spark: SparkSession, data_dir: str, as_of=DEFAULT
     return label_pairs(match_any_key(clean_roster(entries), active), as_of)
 
 
-def run_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """Per staged run: report rows, enabled by flag, inactive and success."""
     entries, identities = _inputs(spark, data_dir)
-    return rpt.run_summary(staged_report(entries, identities, as_of), _runs(entries))
+    return rpt.run_summary(_report(spark, entries, identities, as_of, report_dir), _runs(entries))
 
 
-def run_statistics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_statistics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """Per run in the report: rows, enabled and inactive by status, first and last time."""
     entries, identities = _inputs(spark, data_dir)
-    return rpt.run_statistics(staged_report(entries, identities, as_of))
+    return rpt.run_statistics(_report(spark, entries, identities, as_of, report_dir))
 
 
-def status_percentages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def status_percentages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """Per staged run: enabled and inactive shares of report rows, in percent."""
     entries, identities = _inputs(spark, data_dir)
-    return rpt.status_percentages(rpt.run_summary(staged_report(entries, identities, as_of), _runs(entries)))
+    return rpt.status_percentages(rpt.run_summary(_report(spark, entries, identities, as_of, report_dir), _runs(entries)))
 
 
 def busiest_run(entries: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def busiest_run(entries: DataFrame) -> DataFrame:
 
 
 def results_page(spark: SparkSession, data_dir: str, run: str | None = None, page: int = rpt.DEFAULT_PAGE,
-                 size: int = rpt.DEFAULT_PAGE_SIZE, as_of=DEFAULT_AS_OF) -> DataFrame:
+                 size: int = rpt.DEFAULT_PAGE_SIZE, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """One page of one run's results as the results screen shows it.
 
     Without ``run`` the page of the run with the most staged rows is shown. Cleaning and
@@ -119,19 +125,23 @@ def results_page(spark: SparkSession, data_dir: str, run: str | None = None, pag
     else:
         wanted = run
         run_rows = entries.where(F.col("run_id") == F.lit(run))
-    return rpt.results_page(staged_report(run_rows, identities, as_of), wanted, page, size)
+    report = _report(spark, run_rows, identities, as_of, report_dir)
+    if run is not None:
+        report = report.where(F.col("run_id") == F.lit(run))  # reads the run's partition alone
+    return rpt.results_page(report, wanted, page, size)
 
 
 def page_metadata(spark: SparkSession, data_dir: str, page: int = rpt.DEFAULT_PAGE,
-                  size: int = rpt.DEFAULT_PAGE_SIZE, as_of=DEFAULT_AS_OF) -> DataFrame:
+                  size: int = rpt.DEFAULT_PAGE_SIZE, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """Per staged run: page count, shown row range and neighbouring pages for one page."""
     entries, identities = _inputs(spark, data_dir)
-    return rpt.page_metadata(staged_report(entries, identities, as_of), _runs(entries), page, size)
+    return rpt.page_metadata(_report(spark, entries, identities, as_of, report_dir), _runs(entries), page, size)
 
 
-def _export(spark: SparkSession, data_dir: str, inactive_only: bool, as_of, out_dir: str | None) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, inactive_only: bool, as_of, out_dir: str | None,
+            report_dir: str | None) -> DataFrame:
     entries, identities = _inputs(spark, data_dir)
-    rows = rpt.export_rows(staged_report(entries, identities, as_of), inactive_only=inactive_only)
+    rows = rpt.export_rows(_report(spark, entries, identities, as_of, report_dir), inactive_only=inactive_only)
     if out_dir is not None:
         rows = materialize(rows, "export-rows")
         sheet, prefix = ((workbook.INACTIVE_SHEET, workbook.INACTIVE_PREFIX) if inactive_only
@@ -141,18 +151,20 @@ def _export(spark: SparkSession, data_dir: str, inactive_only: bool, as_of, out_
     return rows
 
 
-def export_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+def export_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                  report_dir: str | None = None) -> DataFrame:
     """Sheet rows of every run's results download.
 
     With ``out_dir`` one workbook per run (sheet ``Resultados``, split into sheet-sized parts) is
     also written there; a run without report rows gets a header-only workbook.
     """
-    return _export(spark, data_dir, False, as_of, out_dir)
+    return _export(spark, data_dir, False, as_of, out_dir, report_dir)
 
 
-def export_inactive(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+def export_inactive(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                    report_dir: str | None = None) -> DataFrame:
     """Sheet rows of every run's inactive-users download; with ``out_dir`` also the workbooks."""
-    return _export(spark, data_dir, True, as_of, out_dir)
+    return _export(spark, data_dir, True, as_of, out_dir, report_dir)
 
 
 def fanout_accounts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -182,7 +194,7 @@ def terminated_enabled_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 def unlisted_directory_people(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Directory people no run paired with."""
     entries, identities = _inputs(spark, data_dir)
-    return rpt.unlisted_directory_people(staged_report(entries, identities, as_of), identities)
+    return rpt.unlisted_directory_people(clean_roster(entries), identities)
 
 
 def account_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -204,13 +216,12 @@ def malformed_runs(entries: DataFrame) -> DataFrame:
 
 
 def purge_runs(spark: SparkSession, data_dir: str, runs: list[str] | None = None, as_of=DEFAULT_AS_OF,
-               staged_dest: str | None = None, report_dest: str | None = None) -> DataFrame:
+               staged_dest: str | None = None, report_dest: str | None = None, report_dir: str | None = None) -> DataFrame:
     """Remove runs from the staged roster and the report, counting the rows removed.
 
     Without ``runs`` the malformed run ids are purged, plus one unknown id. With destinations,
-    the surviving rows are written there as new versions of the two tables. Cleaning and matching
-    work run by run, so the counts match only the purged runs and the surviving report only the
-    others.
+    the surviving rows are written there as new versions of the two tables. With ``report_dir`` the stored
+    report is purged: its surviving rows are copied as they are. Otherwise the report is matched anew, run by run.
     """
     entries, identities = _inputs(spark, data_dir)
     if runs is None:
@@ -219,8 +230,12 @@ def purge_runs(spark: SparkSession, data_dir: str, runs: list[str] | None = None
         wanted = spark.createDataFrame([(r,) for r in runs], "run_id string")
     if staged_dest is not None:
         store.write_version(entries.join(wanted, "run_id", "left_anti"), staged_dest)
+    def part(how: str) -> DataFrame:
+        if report_dir is not None:
+            return store.read_report(spark, report_dir).join(wanted, "run_id", how)
+        return staged_report(entries.join(wanted, "run_id", how), identities, as_of)
+
     if report_dest is not None:
-        survivors = staged_report(entries.join(wanted, "run_id", "left_anti"), identities, as_of)
-        store.write_version(survivors, report_dest, partition_by="run_id")
-    purged = staged_report(entries.join(wanted, "run_id", "left_semi"), identities, as_of)
+        store.write_version(part("left_anti"), report_dest, partition_by="run_id")
+    purged = part("left_semi")
     return rpt.removed_counts(entries, purged, wanted)

@@ -8,11 +8,14 @@ the surviving rows as a new version of the table to a destination folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.match import as_timestamp
 from rollcall.schemas import REPORT, RUN_LOG
+from rollcall.session import materialize
 
 # Stage name and messages of the matching step in the run log.
 MATCH_STAGE = "Cruce"
@@ -36,23 +39,36 @@ def write_runs(df: DataFrame, path: str) -> None:
      .partitionBy("run_id").parquet(path))
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Replace the report partitions of the runs present in ``report``; other runs stay."""
-    write_runs(report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT.fields]), path)
+def write_report(report: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Replace the report partitions of ``runs``, or else of the runs present in ``report``; other runs stay.
+
+    A run of ``runs`` without report rows is stored as one row without a status, which ``read_report`` skips. So its earlier
+    rows go, as they would not if nothing were written for it.
+    """
+    rows = report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT.fields])
+    if runs is not None:
+        rows = materialize(rows, "report")
+        empty = runs.select("run_id").distinct().join(rows.select("run_id").distinct(), "run_id", "left_anti")
+        rows = rows.unionByName(empty.select(*[F.col("run_id") if f.name == "run_id" else F.lit(None).cast(f.dataType).alias(f.name)
+                                               for f in REPORT.fields]))
+    write_runs(rows, path)
 
 
 def read_report(spark, path: str) -> DataFrame:
     """The stored report with its declared schema (an empty report has no data files to infer from)."""
-    return spark.read.schema(REPORT).parquet(path)
+    return spark.read.schema(REPORT).parquet(path).where(F.col("status").isNotNull())
 
 
 def match_log_rows(runs: DataFrame, report: DataFrame, as_of) -> DataFrame:
-    """One run-log row per run: INFO when the match wrote rows, else ERROR with the reason."""
+    """One run-log row per run: INFO when the match wrote rows, else ERROR with the reason.
+
+    Every call gives new log ids, so that a re-run with the same ``as_of`` does not repeat those of the run before.
+    """
     counts = report.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     logged = runs.select("run_id").distinct().join(counts, "run_id", "left")
     ok = F.coalesce(F.col("n"), F.lit(0)) > 0
     return logged.select(
-        F.xxhash64("run_id", F.lit(MATCH_STAGE), as_timestamp(as_of)).alias("log_id"),
+        F.xxhash64("run_id", F.lit(MATCH_STAGE), F.lit(uuid.uuid4().hex)).alias("log_id"),
         "run_id",
         F.lit(MATCH_STAGE).alias("stage"),
         F.when(ok, F.lit(MATCH_DONE)).otherwise(F.lit(MATCH_EMPTY)).alias("message"),

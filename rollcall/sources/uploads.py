@@ -35,12 +35,17 @@ BOM = "\ufeff"
 def admit_files(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES,
                 extensions: tuple[str, ...] = EXTENSIONS) -> DataFrame:
     """Per file: admitted, or the first failing check of 'name', 'size', 'extension'."""
+    reason = refusal(max_bytes, extensions)
+    return uploads.select("file_id", "run_id", reason.isNull().alias("admitted"), reason.alias("reason"))
+
+
+def refusal(max_bytes: int = MAX_UPLOAD_BYTES, extensions: tuple[str, ...] = EXTENSIONS) -> Column:
+    """The first failing check of an upload row, or null for an admitted file."""
     name = F.col("source_file")
     ext = F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
-    reason = (F.when(name.isNull() | (utrim(name) == ""), F.lit("name"))
-              .when(~F.col("length").between(1, max_bytes), F.lit("size"))
-              .when(ext.isNull() | ~ext.isin(list(extensions)), F.lit("extension")))
-    return uploads.select("file_id", "run_id", reason.isNull().alias("admitted"), reason.alias("reason"))
+    return (F.when(name.isNull() | (utrim(name) == ""), F.lit("name"))
+            .when(~F.col("length").between(1, max_bytes), F.lit("size"))
+            .when(ext.isNull() | ~ext.isin(list(extensions)), F.lit("extension")))
 
 
 @F.pandas_udf(T.StringType())
@@ -105,7 +110,7 @@ def route_format(uploads: DataFrame) -> DataFrame:
     """
     ship_package(uploads.sparkSession)
     rows = uploads.where(F.col("content").isNotNull())
-    fixed = _contains_any(F.col("source_file"), FIXED_NAMES)
+    fixed = F.coalesce(_contains_any(F.col("source_file"), FIXED_NAMES), F.lit(False))
     routed = rows.withColumn("_pkg", F.when(~fixed, is_package(F.col("content"))))
     text = decoded_text(F.col("content"))
     routed = routed.withColumn("text", F.when(~fixed & ~F.col("_pkg"), text))
@@ -148,9 +153,15 @@ def delimited_grids(sniffed: DataFrame) -> DataFrame:
                            (F.col("pos") + 1).cast("bigint").alias("row_no"), cells.alias("cells"))
 
 
-TABLE_PATTERN = r"(?is)<table[^>]*>.*?</table>"
-ROW_PATTERN = r"(?is)<tr[^>]*>.*?</tr>"
-CELL_PATTERN = r"(?is)<t[dh][^>]*>(.*?)</t[dh]>"
+def elements(markup: Column, names: str) -> Column:
+    """Contents of the elements with one of ``names`` (joined by ``|``), in document order.
+
+    A start tag's name ends at white space, ``/`` or ``>``, so ``<thead>`` is no cell. End tags may be left out: an element
+    also ends where the next one starts.
+    """
+    pieces = F.split(markup, rf"(?i)<(?:{names})(?=[\s/>])[^>]*>")
+    content = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    return F.transform(content, lambda piece: F.get(F.split(piece, rf"(?i)</(?:{names})\s*>", 2), F.lit(0)))
 
 
 def html_grids(routed: DataFrame) -> DataFrame:
@@ -160,9 +171,9 @@ def html_grids(routed: DataFrame) -> DataFrame:
     """
     html = routed.where(F.col("format") == "html")
     tables = html.select("file_id", "run_id", "source_file", "format",
-                         F.posexplode(F.regexp_extract_all("text", F.lit(TABLE_PATTERN), 0)).alias("t", "table"))
+                         F.posexplode(elements(F.col("text"), "table")).alias("t", "table"))
     rows = tables.select("file_id", "run_id", "source_file", "format", (F.col("t") + 1).alias("table_no"),
-                         F.posexplode(F.regexp_extract_all("table", F.lit(ROW_PATTERN), 0)).alias("r", "row"))
+                         F.posexplode(elements(F.col("table"), "tr")).alias("r", "row"))
     return rows.select("file_id", "run_id", "source_file", "format", F.col("table_no").cast("int"),
                        (F.col("r") + 1).cast("bigint").alias("row_no"),
-                       F.regexp_extract_all("row", F.lit(CELL_PATTERN), 1).alias("cells"))
+                       elements(F.col("row"), "td|th").alias("cells"))

@@ -10,7 +10,9 @@ Sinks, all written so that a batch replayed after a failure rewrites what it wro
 
 - ``outcomes``: one row per file, partitioned by ``batch_id`` with dynamic partition overwrite;
 - ``staged`` and ``report``: partitioned by ``run_id`` with dynamic partition overwrite, so a
-  later upload of a run replaces the run's earlier rows and every other run stays.
+  later upload of a run replaces the run's earlier rows and every other run stays;
+- ``versions``: which upload each run holds, partitioned by ``batch_id``. An older upload that arrives late
+  gets its outcome, but does not replace the rows of a newer one.
 
 The stream itself is stateless (no aggregation across batches); the checkpoint only records
 which files were consumed, so a restart resumes with the files not yet processed. The
@@ -20,13 +22,16 @@ does not grow with the number of batches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollcall.operators.match import as_timestamp
 from rollcall.plans.reconcile import DEFAULT_AS_OF
 from rollcall.plans.uploads import reconcile_upload_frames
-from rollcall.session import scratch_path, scratch_scope
+from rollcall.session import materialize, scratch_path, scratch_scope
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table, stream_table, table_path
 from rollcall.sources.uploads import MAX_UPLOAD_BYTES
@@ -54,21 +59,27 @@ def folder_uploads(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of upload rows from raw files dropped in ``folder``.
 
-    File names are taken from the path (percent-decoded); content above ``max_bytes`` is
-    dropped so that the file is refused by size, as an oversize upload is.
+    File names are taken from the path (percent-decoded). A file above ``max_bytes`` is not read; its
+    row has no content, so that it is refused by size as an oversize upload is.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(folder)
-    return raw.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        run_id_from_file("path", "content").alias("run_id"),
-        F.url_decode(F.regexp_extract("path", r"([^/]*)$", 1)).alias("source_file"),
-        F.col("length"),
-        F.when(F.col("length") <= max_bytes, F.col("content")).alias("content"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-    )
+
+    def rows(raw: DataFrame, content: Column) -> DataFrame:
+        return raw.withColumn("_bytes", content).select(
+            F.xxhash64("path", "modificationTime").alias("file_id"),
+            run_id_from_file("path", "_bytes").alias("run_id"),
+            F.url_decode(F.regexp_extract("path", r"([^/]*)$", 1)).alias("source_file"),
+            F.col("length"),
+            F.when(F.col("length") <= max_bytes, F.col("_bytes")).alias("content"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        )
+
+    # The source skips files by length and leaves out an unused content column, so an oversize file is never opened.
+    fitting = rows(reader.load(folder).where(F.col("length") <= max_bytes), F.col("content"))
+    oversize = rows(reader.load(folder).where(F.col("length") > max_bytes), F.col("length").cast("string").cast("binary"))
+    return fitting.unionByName(oversize)
 
 
 # One outcome per file, with the micro-batch that produced it.
@@ -81,29 +92,53 @@ OUTCOMES = T.StructType([
 ])
 
 
-def reconcile_batch(directory_path: str, outcomes_dir: str, staged_dir: str, report_dir: str, as_of=DEFAULT_AS_OF):
-    """The ``foreachBatch`` function: reconcile one batch of uploads and write its three sinks."""
+# The upload whose rows a run holds, with the time stamped on them and the micro-batch that wrote them.
+VERSIONS = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("uploaded_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
+])
+
+
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def reconcile_batch(directory_path: str, out_dir: str, as_of=None):
+    """The ``foreachBatch`` function: reconcile one batch of uploads and write its sinks under ``out_dir``.
+
+    Rows are stamped with ``as_of``, or else with the time at which the batch first ran.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch's intermediate tables are removed once its three sinks are written.
+        # The batch's intermediate tables are removed once its sinks are written.
         with scratch_scope(spark):
             identities = read_table(spark, directory_path, "identities")
-            frames = reconcile_upload_frames(batch, identities, as_of)
-            (frames["outcomes"].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(outcomes_dir))
-            store.write_runs(frames["staged"], staged_dir)
-            store.write_report(frames["report"], report_dir)
+            # An empty table first, so that it can be read in the first batch.
+            spark.createDataFrame([], VERSIONS).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/versions")
+            versions = spark.read.schema(VERSIONS).parquet(f"{out_dir}/versions")
+            before = versions.where(F.col("batch_id") == batch_id).select("loaded_at").first()
+            clock = as_of or (before[0] if before else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            frames = reconcile_upload_frames(batch, identities, clock)
+            held = versions.where(F.col("batch_id") < batch_id).groupBy("run_id").agg(F.max("uploaded_at").alias("held"))
+            winners = frames["winners"].join(held, "run_id", "left")
+            winners = materialize(winners.withColumn("late", F.coalesce(F.col("held") > F.col("uploaded_at"), F.lit(False))), "winners")
+            late = winners.where("late").select("run_id")
+            _write_batch(winners.where("not late").select("run_id", "uploaded_at", as_timestamp(clock).alias("loaded_at")),
+                         batch_id, f"{out_dir}/versions")
+            _write_batch(frames["outcomes"], batch_id, f"{out_dir}/outcomes")
+            store.write_runs(frames["staged"].join(late, "run_id", "left_anti"), f"{out_dir}/staged")
+            store.write_report(frames["report"].join(late, "run_id", "left_anti"), f"{out_dir}/report")
 
     return run
 
 
 def start_reconcile_stream(uploads: DataFrame, directory_path: str, out_dir: str, checkpoint: str,
-                           as_of=DEFAULT_AS_OF, available_now: bool = True, interval: str = "10 seconds"):
+                           as_of=None, available_now: bool = True, interval: str = "10 seconds"):
     """Start the stream; returns the running query.
 
-    ``out_dir`` receives ``outcomes``, ``staged`` and ``report``. With ``available_now`` the
+    ``out_dir`` receives ``outcomes``, ``staged``, ``report`` and ``versions``. With ``available_now`` the
     query processes what is there and stops; otherwise it polls every ``interval``.
     """
     base = out_dir.rstrip("/")
@@ -112,8 +147,7 @@ def start_reconcile_stream(uploads: DataFrame, directory_path: str, out_dir: str
     spark.createDataFrame([], OUTCOMES).write.mode("append").partitionBy("batch_id").parquet(f"{base}/outcomes")
     writer = (uploads.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(reconcile_batch(directory_path, f"{base}/outcomes", f"{base}/staged",
-                                            f"{base}/report", as_of)))
+              .foreachBatch(reconcile_batch(directory_path, base, as_of)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -67,13 +68,29 @@ def test_arrival_stream_equals_batch_across_restart(spark, odd_dir, scratch):
 def test_replayed_batch_rewrites_the_same_rows(spark, odd_dir, scratch):
     uploads = read_table(spark, odd_dir, "uploads")
     base = os.path.join(scratch, "replay")
-    write = arrival.reconcile_batch(odd_dir, f"{base}/outcomes", f"{base}/staged", f"{base}/report")
+    write = arrival.reconcile_batch(odd_dir, base)
     write(uploads, 7)
     first = spark.read.parquet(f"{base}/outcomes").count()
     write(uploads, 7)
     assert spark.read.parquet(f"{base}/outcomes").count() == first == uploads.count()
 
 
+def test_a_late_older_upload_does_not_replace_a_newer_one(spark, odd_dir, scratch):
+    # Made-up roster files of one run; the newer one arrives first.
+    run = "0" * 8 + "-0000-0000-0000-" + "0" * 12
+    base = os.path.join(scratch, "late")
+    write = arrival.reconcile_batch(odd_dir, base)
+    for batch, (name, day) in enumerate([("newer", 2), ("older", 1)]):
+        content = f"usuario;correo\n{name};{name}@x.test\n".encode()
+        row = (batch, run, "lista.xls", len(content), bytearray(content), dt.datetime(2025, 1, day))
+        write(spark.createDataFrame([row], "file_id long, run_id string, source_file string, length long, content binary, "
+                                           "uploaded_at timestamp_ntz"), batch)
+    staged = spark.read.parquet(f"{base}/staged").collect()
+    assert [r.username for r in staged] == ["newer"]
+    assert staged[0].loaded_at.year > 2025 or staged[0].loaded_at > dt.datetime(2025, 4, 7)
+    assert spark.read.parquet(f"{base}/outcomes").where("succeeded").count() == 2
+
+
 def test_folder_uploads_hash_run_ids(spark, scratch):
     folder = os.path.join(scratch, "incoming")
     os.makedirs(folder)
@@ -115,7 +132,7 @@ def test_batches_leave_no_intermediate_tables(spark, odd_dir, scratch):
     root = spark.sparkContext.getCheckpointDir().replace("file:", "")
     before = set(os.listdir(root))
     base = os.path.join(scratch, "clean-batches")
-    arrival.reconcile_batch(odd_dir, f"{base}/outcomes", f"{base}/staged", f"{base}/report")(
+    arrival.reconcile_batch(odd_dir, base)(
         read_table(spark, odd_dir, "uploads"), 3)
     assert set(os.listdir(root)) == before
     assert spark.read.parquet(f"{base}/outcomes").count() == read_table(spark, odd_dir, "uploads").count()
