@@ -22,7 +22,7 @@ from rollcall.sources.tables import read_table
 
 FEATURES = 2**18
 BEGINNINGS = (4, 6)  # characters
-MOST_LABELLED = 3_000  # documents of each label that the model is trained on
+MOST_LABELLED = 1_200  # documents of each label that the model is trained on
 LEAST_DEVIATION = 5  # standard errors by which a word's shares of toxic and other documents must differ for it to count
 ROUNDS = 150
 SHRINK = 1e-5  # pull of the weights towards zero
@@ -89,7 +89,7 @@ def telling_words(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray)
 
 def train(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """Weights of the features, the last one being the bias, that make the document labels likely."""
-    feature, sentence, document, _ = sentence_features(texts, WordFeatures())
+    feature, sentence, document = sentence_features(texts, WordFeatures())[:3]
     sentence, feature = sentence_pairs(feature, sentence, np.arange(FEATURES) > 0)
     keep = telling_words(document[sentence], feature, toxic)[feature]
     known, column = np.unique(feature[keep], return_inverse=True)
@@ -115,14 +115,16 @@ def train(texts: list[str], toxic: np.ndarray) -> np.ndarray:
 def train_on_labels(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> np.ndarray:
     """Train on at most ``most_labelled`` documents of each label, chosen by a hash of their text. One task trains."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").withColumn("chosen_by", F.xxhash64("text"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("chosen_by"))
+    rows = texts.drop("text").join(known, "doc_id")
     sample = [rows.where(F.col("toxic") == value).orderBy("chosen_by", "doc_id").limit(most_labelled) for value in (0, 1)]
+    chosen = F.broadcast(sample[0].union(sample[1]))  # twice most_labelled rows without texts at most
 
     def fit(sampled: pd.DataFrame) -> pd.DataFrame:
         sampled = sampled.sort_values(["chosen_by", "doc_id"])
         return pd.DataFrame({"weights": [train(sampled["text"].tolist(), sampled["toxic"].to_numpy() == 1).astype(np.float32).tobytes()]})
 
-    found = sample[0].union(sample[1]).withColumn("task", F.lit(1)).groupBy("task").applyInPandas(fit, "weights binary").first()
+    found = texts.join(chosen, ["doc_id", "chosen_by"]).withColumn("task", F.lit(1)).groupBy("task").applyInPandas(fit, "weights binary").first()
     return np.frombuffer(found[0], np.float32) if found else np.append(np.zeros(FEATURES), -10.0).astype(np.float32)
 
 
