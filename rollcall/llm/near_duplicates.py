@@ -173,8 +173,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: float = 85) -> Dat
     found = connected_components(links)
     equal = sketches.join(sets.select("set_key", "first_id"), "set_key", "left")
     out = equal.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
-    out = out.withColumn("component_id", F.coalesce("component", "first_id", "doc_id"))
-    # A repeated doc_id may hold several texts, of which one leads to a smaller id: the smallest holds for all.
+    out = out.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")))
     return out.select("doc_id", "n_shingles", "component_id",
                       F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
