@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.words import MEMO_WORDS, WordIds, portions
-from rollcall.session import ship_package
+from rollcall.session import materialize, ship_package
 from rollcall.sources.tables import read_table
 
 FEATURES = 2**18
 BEGINNINGS = (4, 6)  # characters
-MOST_LABELLED = 1_200  # documents of each label that the model is trained on
+MOST_LABELLED = 10_000  # documents of each label that the model is trained on
 LEAST_DEVIATION = 5  # standard errors by which a word's shares of toxic and other documents must differ for it to count
 ROUNDS = 150
 SHRINK = 1e-5  # pull of the weights towards zero
@@ -72,39 +72,59 @@ def log_harmless(scores: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, scores)
 
 
-def telling_words(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether the share of documents with a feature differs between the labels beyond chance.
+def telling_features(counts: pd.DataFrame, n_clean: int, n_toxic: int) -> np.ndarray:
+    """Marks the features whose share of documents differs between the labels beyond chance.
 
     Most words are rare, and some of them stand in toxic documents alone by chance. With weights they would explain the
     labels of the sample, and nothing else.
     """
-    once = np.unique(document * FEATURES + feature)
-    n_toxic, n_clean = max(1, toxic.sum()), max(1, (~toxic).sum())
-    is_toxic = toxic[once // FEATURES]
-    held = [np.bincount(once[side] % FEATURES, minlength=FEATURES) for side in (is_toxic, ~is_toxic)]
-    share = (held[0] + held[1] + 1) / (n_toxic + n_clean + 2)
+    n_clean, n_toxic = max(1, n_clean), max(1, n_toxic)
+    share = (counts["clean"] + counts["toxic"] + 1) / (n_toxic + n_clean + 2)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    return np.abs(held[0] / n_toxic - held[1] / n_clean) >= LEAST_DEVIATION * error
+    telling = np.abs(counts["toxic"] / n_toxic - counts["clean"] / n_clean) >= LEAST_DEVIATION * error
+    out = np.zeros(FEATURES, bool)
+    out[counts["feature"][telling]] = True
+    out[0] = False
+    return out
+
+
+def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one partition of texts: how many clean and how many toxic documents have each feature."""
+    features, held = WordFeatures(), np.zeros((2, FEATURES), np.int64)
+    for batch in portions(batches, "text"):
+        feature, sentence, document, _ = sentence_features(batch.column("text").to_pylist(), features)
+        once = np.unique(document[sentence] * FEATURES + feature)
+        toxic = batch.column("toxic").to_numpy()[once // FEATURES] == 1
+        for label, side in enumerate((~toxic, toxic)):
+            held[label] += np.bincount(once[side] % FEATURES, minlength=FEATURES)
+    some = np.flatnonzero(held.any(axis=0))
+    yield pa.RecordBatch.from_pydict({"feature": some, "clean": held[0][some], "toxic": held[1][some]})
 
 
-def train(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """Weights of the features, the last one being the bias, that make the document labels likely."""
-    feature, sentence, document = sentence_features(texts, WordFeatures())[:3]
-    sentence, feature = sentence_pairs(feature, sentence, np.arange(FEATURES) > 0)
-    keep = telling_words(document[sentence], feature, toxic)[feature]
-    known, column = np.unique(feature[keep], return_inverse=True)
-    sentence, n_sentences = sentence[keep], len(document)
+def train(rows: pd.DataFrame) -> np.ndarray:
+    """Weights of the features, the last one being the bias, that make the document labels likely.
+
+    Each row is a document: toxic, sentences (their number), and the (sentence, feature) pairs of its telling features.
+    Sentences without any have the bias as their score and are only counted.
+    """
+    toxic, n_pairs = rows["toxic"].to_numpy() == 1, rows["feature"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(rows)), n_pairs)
+    told, sentence = np.unique(owner * 2**32 + np.concatenate(rows["sentence"].to_list()), return_inverse=True)
+    document = (told // 2**32).astype(np.int64)
+    known, column = np.unique(np.concatenate(rows["feature"].to_list()).astype(np.int64), return_inverse=True)
+    plain = rows["sentences"].to_numpy() - np.bincount(document, minlength=len(rows))
     weights, mean, square = (np.zeros(len(known) + 1) for _ in range(3))
     weights[-1] = -5.0
     importance = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     for step in range(1, ROUNDS + 1):
-        scores = np.bincount(sentence, weights[column], n_sentences) + weights[-1]
-        harmless = np.bincount(document, log_harmless(scores), len(texts))
+        scores = np.bincount(sentence, weights[column], len(told)) + weights[-1]
+        harmless = np.bincount(document, log_harmless(scores), len(rows)) + plain * log_harmless(weights[-1])
         chance = np.maximum(-np.expm1(harmless), 1e-12)
         # Derivative of the log-likelihood by a sentence's score; a toxic document asks its likeliest sentences for more.
         pull = np.where(toxic, -(1 - chance) / chance, 1.0) * importance
         slope = pull[document] / (1 + np.exp(-scores))
-        gradient = np.append(np.bincount(column, slope[sentence], len(known)), slope.sum()) + SHRINK * weights
+        bias = slope.sum() + (pull * plain).sum() / (1 + np.exp(-weights[-1]))
+        gradient = np.append(np.bincount(column, slope[sentence], len(known)), bias) + SHRINK * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
     out = np.zeros(FEATURES + 1)
@@ -113,19 +133,47 @@ def train(texts: list[str], toxic: np.ndarray) -> np.ndarray:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> np.ndarray:
-    """Train on at most ``most_labelled`` documents of each label, chosen by a hash of their text. One task trains."""
+    """Train on at most ``most_labelled`` documents of each label, chosen by a hash of their text.
+
+    Tasks read the texts, first to find the telling features and then to list them by sentence. One task fits the weights to
+    these lists, which are short whatever the length of the texts. Without labelled documents, no document is toxic.
+    """
+    ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("chosen_by"))
+    texts = docs.select("doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("chosen_by"))
     rows = texts.drop("text").join(known, "doc_id")
     sample = [rows.where(F.col("toxic") == value).orderBy("chosen_by", "doc_id").limit(most_labelled) for value in (0, 1)]
-    chosen = F.broadcast(sample[0].union(sample[1]))  # twice most_labelled rows without texts at most
-
-    def fit(sampled: pd.DataFrame) -> pd.DataFrame:
-        sampled = sampled.sort_values(["chosen_by", "doc_id"])
-        return pd.DataFrame({"weights": [train(sampled["text"].tolist(), sampled["toxic"].to_numpy() == 1).astype(np.float32).tobytes()]})
-
-    found = texts.join(chosen, ["doc_id", "chosen_by"]).withColumn("task", F.lit(1)).groupBy("task").applyInPandas(fit, "weights binary").first()
-    return np.frombuffer(found[0], np.float32) if found else np.append(np.zeros(FEATURES), -10.0).astype(np.float32)
+    chosen = F.broadcast(sample[0].union(sample[1]).distinct())  # twice most_labelled rows without texts at most
+    chosen_texts = materialize(texts.join(chosen, ["doc_id", "chosen_by"]), "labelled-texts")
+
+    sizes = {r["toxic"]: r["count"] for r in chosen_texts.groupBy("toxic").count().collect()}  # one row per label
+    if not sizes:
+        return np.append(np.zeros(FEATURES), -10.0).astype(np.float32)
+    counts = chosen_texts.select("toxic", "text").mapInArrow(count_features, "feature long, clean long, toxic long")
+    counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    telling = telling_features(counts.toPandas(), sizes.get(0, 0), sizes.get(1, 0))  # FEATURES rows at most
+
+    def list_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = WordFeatures()
+        for batch in portions(batches, "text"):
+            feature, sentence, document, _ = sentence_features(batch.column("text").to_pylist(), features)
+            told, by = sentence_pairs(feature, sentence, telling)
+            first = np.searchsorted(document, np.arange(batch.num_rows + 1))
+            ends = pa.array(np.searchsorted(told, first), pa.int32())
+            within = told - first[document[told]]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "chosen_by": batch.column("chosen_by"), "toxic": batch.column("toxic"),
+                "sentences": pa.array(np.diff(first), pa.int64()), "sentence": pa.ListArray.from_arrays(ends, pa.array(within, pa.int64())),
+                "feature": pa.ListArray.from_arrays(ends, pa.array(by, pa.int64()))})
+
+    def fit(listed: pd.DataFrame) -> pd.DataFrame:
+        weights = train(listed.sort_values(["chosen_by", "doc_id"]))
+        return pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()]})
+
+    listed = chosen_texts.select("doc_id", "chosen_by", F.col("toxic").cast("int"), "text").mapInArrow(
+        list_telling, "doc_id long, chosen_by long, toxic int, sentences long, sentence array<long>, feature array<long>")
+    found = listed.withColumn("task", F.lit(1)).groupBy("task").applyInPandas(fit, "weights binary").first()
+    return np.frombuffer(found["weights"], np.float32)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -198,3 +198,11 @@ def test_toxicity_on_held_out_documents(spark):
     right = sum((scored[k].toxicity >= 0.7) == (k % 4 == 0) for k in range(300, 600))
     assert right >= 294 and scored[900].toxicity < 0.1 and scored[901].toxicity < 0.1
     assert "wit" in scored[304].toxic_sentence
+
+
+def test_toxicity_with_odd_labels(spark):
+    docs = documents(spark, [(1, "w1 w2.", "a"), (2, None, "a"), (2, None, "a"), (None, "w3", "a")])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, None), (None, 1), (77, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.where("toxic = 0"), labels.limit(0)):
+        scored = score_toxicity(docs, train_on_labels(docs, known)).collect()
+        assert len(scored) == 4 and all(0 <= r.toxicity <= 1 for r in scored)
