@@ -95,6 +95,7 @@ def find_items(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
         elif anchor == "@":
             before = text[behind["email"] : at]
             start = behind["email"] + len(before.rstrip(LOCAL_PART))
+            behind["email"] = at + 1  # no address holds two at-signs, so the next one begins behind this one
             if start < at and (item := DOMAIN.match(text, at + 1)):
                 add("email", start, item.end(), True)
         elif anchor == "url":
