@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 MEMO_WORDS = 1_000_000  # distinct words whose ids one Python worker remembers; beyond that it starts afresh
 TRAILING = b".,;:!?%&$#*"
+JOINED = 50  # new words that the tokenizer reads as one text
 
 _MEMOS: dict[int, dict[bytes, bytes]] = {}
 
@@ -24,6 +25,7 @@ class TextEncoder:
         self.memo = _MEMOS.setdefault(hash(model), {})
         parts = self._encode(["to  be\n\tor", "to", "be", "or"])
         self.by_word = parts[0] == b"".join(parts[1:])
+        self.stop = self._encode(["."])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -34,13 +36,26 @@ class TextEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         words = [t.encode().split() for t in texts]
-        self._learn({w for own in words for w in own}.difference(self.memo))
+        self._learn(set().union(*words).difference(self.memo))
         return [b"".join(map(self.memo.__getitem__, own)) for own in words]
 
     def _learn(self, words: set[bytes]) -> None:
         """A word that ends in a letter and then punctuation has the ids of both parts."""
         cut = {w: core for w in words if (core := w.rstrip(TRAILING)) != w and core[-1:].isalnum()}
         parts = {part for w, core in cut.items() for part in (core, w[len(core) :])} | words.difference(cut)
-        new = list(parts.difference(self.memo))
-        self.memo.update(zip(new, self._encode([w.decode() for w in new]), strict=True))
+        new = parts.difference(self.memo)
+        dotted = [w for w in new if b"." in w]
+        self.memo.update(zip(dotted, self._encode([w.decode() for w in dotted]), strict=True))
+        others = list(new.difference(dotted))
+        groups = [others[k : k + JOINED] for k in range(0, len(others), JOINED)]
+        for group, ids in zip(groups, self._encode([b" . ".join(g).decode() for g in groups]), strict=True):
+            self.memo.update(zip(group, self._cut(group, ids), strict=True))
         self.memo.update({w: self.memo[core] + self.memo[w[len(core) :]] for w, core in cut.items()})
+
+    def _cut(self, words: list[bytes], ids: bytes) -> list[bytes]:
+        """Ids of each of the words, from those of all words with full stops between them."""
+        stops = np.flatnonzero(np.frombuffer(ids, f"<u{self.width}") == int.from_bytes(self.stop, "little")) * self.width
+        if len(stops) != len(words) - 1:  # the tokenizer has another use for the full stop's id
+            return self._encode([w.decode() for w in words])
+        starts, ends = [0, *(stops + self.width).tolist()], [*stops.tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip(starts, ends, strict=True)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -14,6 +15,7 @@ from rollcall.llm import near_duplicates as near
 from rollcall.llm import repeated_passages as passages
 from rollcall.llm.benchmark_leaks import benchmark_leaks
 from rollcall.llm.components import connected_components
+from rollcall.llm.encoding import TextEncoder
 from rollcall.llm.personal_data import BASE_KINDS, anchor_automaton, find_items, find_personal_data, passes_luhn
 from rollcall.llm.repeated_lines import remove_shared_lines
 from rollcall.llm.similar_vectors import similar_vectors
@@ -206,3 +208,15 @@ def test_toxicity_with_odd_labels(spark):
     for known in (labels, labels.where("toxic = 0"), labels.limit(0)):
         scored = score_toxicity(docs, train_on_labels(docs, known)).collect()
         assert len(scored) == 4 and all(0 <= r.toxicity <= 1 for r in scored)
+
+
+def test_ids_of_remembered_words_are_those_of_whole_texts():
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
+    rng = random.Random(8)
+    pieces = ["a", "To", "be", ".", "...", "3.14", "\u2026", "\u00a0", "\u0301", "\u00c9", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "!!", "\x01", "\U0001f600", "\u03a3"]
+    texts = ["".join(rng.choice([*pieces, " ", "\n"]) for _ in range(rng.randrange(40))) for _ in range(3_000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            encoder = TextEncoder(file.read())
+        want = [np.array(e.ids, "<u2").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(texts) == want
