@@ -1,6 +1,7 @@
 """Benchmark questions inside training documents, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders, so that a question and its re-parameterised copies share their template.
+Only capitals tell names, so texts are also compared with their names as plain words: a copy in other case is found too.
 Windows of template words are hash-joined between documents and benchmark. A document that holds enough of an item's windows
 is then checked slot by slot: each value of the item must stand for one value of the document throughout.
 Everything is a DataFrame expression.
@@ -37,26 +38,57 @@ def words_of(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")), " +")
 
 
+def value_of(word: Column) -> Column:
+    """What a number, unit or name says, whatever its case and the punctuation around it."""
+    return F.btrim(F.lower(word), F.lit(PUNCTUATION))
+
+
 def template_of(words: Column) -> Column:
-    """One number per word: a hash of the lower-cased word without punctuation, or the placeholder's type."""
+    """One number per word: a hash of the lower-cased word without punctuation, or the type of a number's or unit's placeholder."""
 
     def one(word: Column, at: Column) -> Column:
-        before = F.get(words, at - 1)
-        initial = F.substring(word, 1, 1)
         plain = F.translate(F.lower(word), PUNCTUATION, "")
-        starts_number = initial.between("0", "9")
-        names = (F.lower(initial) != initial) & F.coalesce(~F.substring(before, -1, 1).isin(".", "!", "?", ":", "|"), F.lit(False))
-        return (F.when(starts_number, F.lit(NUMBER)).when(names, F.lit(NAME))
-                .when(F.substring(before, 1, 1).between("0", "9") & plain.isin(UNITS), F.lit(UNIT))
+        return (F.when(F.substring(word, 1, 1).between("0", "9"), F.lit(NUMBER))
+                .when(F.substring(F.get(words, at - 1), 1, 1).between("0", "9") & plain.isin(UNITS), F.lit(UNIT))
                 .otherwise(F.xxhash64(plain)))
 
     return F.transform(words, one)
 
 
-def windows_of(template: Column) -> Column:
-    """Hashes of all windows; a shorter template is one window. Reading single words, unlike ``slice``, copies no array."""
+def with_names(words: Column, template: Column) -> Column:
+    """The template with placeholders for names too: capitalised words that follow no end of a sentence."""
+
+    def one(word: Column, at: Column) -> Column:
+        initial = F.substring(word, 1, 1)
+        name = (F.lower(initial) != initial) & F.coalesce(~F.substring(F.get(words, at - 1), -1, 1).isin(".", "!", "?", ":", "|"), F.lit(False))
+        of_word = F.get(template, at)
+        return F.when(name & ~of_word.isin(NUMBER, UNIT), F.lit(NAME)).otherwise(of_word)
+
+    return F.transform(words, one)
+
+
+def windows_at(template: Column, places: Column) -> Column:
+    """Place and hash of the windows that begin at ``places``. Reading single words, unlike ``slice``, copies no array."""
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(*[F.get(template, at + k) for k in range(WINDOW)]).alias("window")))
+
+
+def all_places(template: Column) -> Column:
+    """Where windows begin; a shorter template is one window."""
+    return F.sequence(F.lit(0), F.greatest(F.size(template) - WINDOW, F.lit(0)))
+
+
+def places_with_names(template: Column) -> Column:
+    """Where windows begin that hold a name's placeholder."""
     last = F.greatest(F.size(template) - WINDOW, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*[F.get(template, at + k) for k in range(WINDOW)]))
+    names = F.filter(F.sequence(F.lit(0), F.size(template) - 1), lambda at: F.get(template, at) == NAME)
+    return F.array_distinct(F.flatten(F.transform(
+        names, lambda at: F.sequence(F.least(F.greatest(at - WINDOW + 1, F.lit(0)), last), F.least(at, last)))))
+
+
+def windows_in(text: Column) -> Column:
+    """All windows of a text, and those with names a second time with placeholders for them."""
+    return let(words_of(text), lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: F.concat(
+        windows_at(plain, all_places(plain)), windows_at(named, places_with_names(named))))))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -68,28 +100,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     Windows made mostly of placeholders are left out, and so are items that have no other.
     """
     items = benchmark.where("item_id is not null and trim(text) != ''").select("item_id", words_of(F.col("text")).alias("item_words"))
-    items = materialize(items.distinct().withColumn("item_template", let(F.col("item_words"), template_of)), "benchmark-items")
-    windows = items.select("item_id", "item_template", F.posexplode(windows_of(F.col("item_template"))).alias("item_at", "window"))
-    literal = F.size(F.filter(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW)), lambda x: ~x.isin(NUMBER, UNIT, NAME)))
-    windows = materialize(windows.where(literal >= LEAST_LITERAL).select("item_id", "item_at", "window"), "benchmark-windows")
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    items = items.distinct().withColumn("plain", let(F.col("item_words"), template_of))
+    items = materialize(items.withColumn("item_template", with_names(F.col("item_words"), F.col("plain"))), "benchmark-items")
+    # An item with names has two templates, of which a document may match either.
+    templates = items.select("item_id", F.lit(False).alias("named"), F.col("plain").alias("template")).union(
+        items.where(F.array_contains("item_template", NAME)).select("item_id", F.lit(True), "item_template"))
+    windows = templates.select("item_id", "named", "template", F.inline(windows_at(F.col("template"), all_places(F.col("template")))).alias("item_at", "window"))
+    literal = F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.lit(WINDOW)), lambda x: ~x.isin(NUMBER, UNIT, NAME)))
+    windows = materialize(windows.where(literal >= LEAST_LITERAL).select("item_id", "named", "item_at", "window"), "benchmark-windows")
+    sizes = windows.groupBy("item_id", "named").agg(F.countDistinct("window").alias("n_windows"))
 
     rows = docs.where("doc_id is not null and trim(text) != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    windows_in = let(let(words_of(F.col("text")), template_of), windows_of)
-    found = rows.select("doc_id", "text_key", F.posexplode(windows_in).alias("doc_at", "window"))
+    found = rows.select("doc_id", "text_key", F.inline(windows_in(F.col("text"))).alias("doc_at", "window"))
     few = windows.count() <= BROADCAST_WINDOWS
     found = found.join(F.broadcast(windows) if few else windows, "window")
     # A frequent window combines before the shuffle: per document and item one row for each place where the item may begin.
-    found = found.groupBy("doc_id", "text_key", "item_id").agg(
+    found = found.groupBy("doc_id", "text_key", "item_id", "named").agg(
         F.countDistinct("window").alias("n_found"), F.mode(F.col("doc_at") - F.col("item_at"), deterministic=True).alias("first_word"))
-    found = found.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
-    found = materialize(found.select("doc_id", "text_key", "item_id", "share", "first_word"), "leak-candidates")
+    found = found.join(sizes, ["item_id", "named"]).withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
+    found = found.groupBy("doc_id", "text_key", "item_id").agg(
+        F.max("share").alias("share"), F.min_by("first_word", F.struct(-F.col("share"), "first_word")).alias("first_word"))
+    found = materialize(found, "leak-candidates")
 
     held = rows.join(found, ["doc_id", "text_key"]).join(items, "item_id")
     slots = F.filter(F.sequence(F.lit(0), F.size("item_template") - 1), lambda at: F.get("item_template", at).isin(NUMBER, UNIT, NAME))
 
     def values_in(words: Column) -> Column:
-        return F.transform(slots, lambda at: F.struct(F.get("item_words", at).alias("item"), F.get(words, at + F.col("first_word")).alias("doc")))
+        return F.transform(slots, lambda at: F.struct(
+            value_of(F.get("item_words", at)).alias("item"), value_of(F.get(words, at + F.col("first_word"))).alias("doc")))
 
     held = held.withColumn("values", F.array_distinct(F.filter(let(words_of(F.col("text")), values_in), lambda v: v["doc"].isNotNull())))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))

@@ -168,6 +168,17 @@ def test_benchmark_items_with_other_numbers(spark):
     assert benchmark_leaks(documents(spark, wrong), twice).collect() == []  # 120 would stand for two numbers
 
 
+def test_benchmark_items_in_other_case(spark):
+    item = "A train takes Anna Berg from Oslo to Bergen with 12 bags so how many of them does Anna lose when she sleeps"
+    items = [item, item.upper(), item.lower()]
+    rows = [(k, f"Before it. {text} and after.", "a") for k, text in enumerate(items)]
+    rows += [(3, f"x {item.replace('Anna', 'Eva').replace('Oslo', 'Rome')} y", "a"), (4, "SOME OTHER TEXT IN CAPITALS " * 9, "a")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in benchmark_leaks(documents(spark, rows), benchmark).collect()}
+    assert {pair for pair in found if pair[0] != 3} == {(d, i) for d in range(3) for i in range(3)}
+    assert not any(found[d, i] for d in range(3) for i in range(3)) and found[3, 0]
+
+
 def test_lines_of_many_sites(spark):
     rows = [(k, f"own {k}\n  Shared notice \n\nshared by few", f"s{k % 9}" if k else None) for k in range(12)]
     rows = [(i, t if k < 3 else t.replace("shared by few", "x"), s) for k, (i, t, s) in enumerate(rows)] + [(50, None, "s1")]
