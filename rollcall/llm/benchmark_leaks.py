@@ -3,7 +3,7 @@
 Numbers, names and units become typed placeholders, so that a question and its re-parameterised copies share their template.
 Only capitals tell names, so texts are also compared with their names as plain words: a copy in other case is found too.
 Windows of template words are hash-joined between documents and benchmark. A document that holds enough of an item's windows
-is then checked slot by slot: each value of the item must stand for one value of the document throughout.
+is then checked slot by slot in the windows found: each value of the item must stand for one value of the document throughout.
 Everything is a DataFrame expression.
 """
 
@@ -85,9 +85,9 @@ def places_with_names(template: Column) -> Column:
         names, lambda at: F.sequence(F.least(F.greatest(at - WINDOW + 1, F.lit(0)), last), F.least(at, last)))))
 
 
-def windows_in(text: Column) -> Column:
-    """All windows of a text, and those with names a second time with placeholders for them."""
-    return let(words_of(text), lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: F.concat(
+def windows_in(words: Column) -> Column:
+    """All windows of the words of a text, and those with names a second time with placeholders for them."""
+    return let(words, lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: F.concat(
         windows_at(plain, all_places(plain)), windows_at(named, places_with_names(named))))))
 
 
@@ -103,15 +103,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     items = items.distinct().withColumn("plain", let(F.col("item_words"), template_of))
     items = materialize(items.withColumn("item_template", with_names(F.col("item_words"), F.col("plain"))), "benchmark-items")
     # An item with names has two templates, of which a document may match either.
-    templates = items.select("item_id", F.lit(False).alias("named"), F.col("plain").alias("template")).union(
-        items.where(F.array_contains("item_template", NAME)).select("item_id", F.lit(True), "item_template"))
-    windows = templates.select("item_id", "named", "template", F.inline(windows_at(F.col("template"), all_places(F.col("template")))).alias("item_at", "window"))
+    templates = items.withColumns({"named": F.lit(False), "template": F.col("plain")}).union(
+        items.where(F.array_contains("item_template", NAME)).withColumns({"named": F.lit(True), "template": F.col("item_template")}))
+    windows = templates.select("*", F.inline(windows_at(F.col("template"), all_places(F.col("template")))).alias("item_at", "window"))
     literal = F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.lit(WINDOW)), lambda x: ~x.isin(NUMBER, UNIT, NAME)))
-    windows = materialize(windows.where(literal >= LEAST_LITERAL).select("item_id", "named", "item_at", "window"), "benchmark-windows")
-    sizes = windows.groupBy("item_id", "named").agg(F.countDistinct("window").alias("n_windows"))
+    slots = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.get("item_template", F.col("item_at") + k).isin(NUMBER, UNIT, NAME))
+    slots = F.transform(slots, lambda k: F.struct(k.alias("k"), value_of(F.get("item_words", F.col("item_at") + k)).alias("item")))
+    windows = windows.where(literal >= LEAST_LITERAL).select(
+        "item_id", "named", "item_at", "window", F.size("item_words").alias("n_words"), slots.alias("slots"))
+    slotted = materialize(windows, "benchmark-windows")
+    windows = slotted.select("item_id", "named", "item_at", "window")
+    sizes = slotted.groupBy("item_id", "named").agg(F.countDistinct("window").alias("n_windows"), F.max("n_words").alias("n_words"))
 
     rows = docs.where("doc_id is not null and trim(text) != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = rows.select("doc_id", "text_key", F.inline(windows_in(F.col("text"))).alias("doc_at", "window"))
+    found = rows.select("doc_id", "text_key", F.inline(windows_in(words_of(F.col("text")))).alias("doc_at", "window"))
     few = windows.count() <= BROADCAST_WINDOWS
     found = found.join(F.broadcast(windows) if few else windows, "window")
     # A frequent window combines before the shuffle: per document and item one row for each place where the item may begin.
@@ -119,17 +124,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
         F.countDistinct("window").alias("n_found"), F.mode(F.col("doc_at") - F.col("item_at"), deterministic=True).alias("first_word"))
     found = found.join(sizes, ["item_id", "named"]).withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
     found = found.groupBy("doc_id", "text_key", "item_id").agg(
-        F.max("share").alias("share"), F.min_by("first_word", F.struct(-F.col("share"), "first_word")).alias("first_word"))
+        F.max("share").alias("share"), F.max("n_words").alias("n_words"), F.min_by("first_word", F.struct(-F.col("share"), "first_word")).alias("first_word"))
     found = materialize(found, "leak-candidates")
 
-    held = rows.join(found, ["doc_id", "text_key"]).join(items, "item_id")
-    slots = F.filter(F.sequence(F.lit(0), F.size("item_template") - 1), lambda at: F.get("item_template", at).isin(NUMBER, UNIT, NAME))
-
-    def values_in(words: Column) -> Column:
-        return F.transform(slots, lambda at: F.struct(
-            value_of(F.get("item_words", at)).alias("item"), value_of(F.get(words, at + F.col("first_word"))).alias("doc")))
-
-    held = held.withColumn("values", F.array_distinct(F.filter(let(words_of(F.col("text")), values_in), lambda v: v["doc"].isNotNull())))
+    # Around the place of the item, each of its windows is looked up where it stands, since added or dropped words shift those behind them.
+    half = F.floor(F.col("n_words") / 2).cast("int")
+    held = rows.join(found, ["doc_id", "text_key"]).withColumn("begin", F.greatest(F.col("first_word") - half - 1, F.lit(0)))
+    held = held.withColumn("piece", F.slice(words_of(F.col("text")), F.col("begin") + 1, F.col("n_words") + 2 * half + 2)).drop("text")
+    held = held.select("*", F.inline(windows_in(F.col("piece"))).alias("at", "window"))
+    held = held.withColumn("piece", F.slice("piece", F.col("at") + 1, F.lit(WINDOW))).join(slotted.drop("named", "n_words"), ["item_id", "window"])
+    held = held.withColumn("shift", F.abs(F.col("begin") + F.col("at") - F.col("item_at") - F.col("first_word"))).where(F.col("shift") <= half)
+    values = F.transform("slots", lambda s: F.struct(s["item"].alias("item"), value_of(F.get("piece", s["k"])).alias("doc")))
+    held = held.groupBy("doc_id", "text_key", "item_id", "share", "first_word", "item_at").agg(F.min_by(values, F.struct("shift", "at")).alias("values"))
+    held = held.groupBy("doc_id", "text_key", "item_id", "share", "first_word").agg(F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
     changed = F.exists("values", lambda v: v["doc"] != v["item"])
     return held.where(consistent).groupBy("doc_id", "item_id").agg(

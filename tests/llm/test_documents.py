@@ -168,6 +168,16 @@ def test_benchmark_items_with_other_numbers(spark):
     assert benchmark_leaks(documents(spark, wrong), twice).collect() == []  # 120 would stand for two numbers
 
 
+def test_benchmark_items_with_words_added_or_dropped(spark):
+    words = prose(6, 54, 10_000)
+    words[5] = words[20] = words[40] = "12"
+    copies = [[*words[:12], "added", *words[12:]], words[:30] + words[31:], ["15" if w == "12" else w for w in [*words[:30], "added", *words[30:]]]]
+    rows = [(k, " ".join([*prose(k, 30), *copy, *prose(9, 30)]), "a") for k, copy in enumerate(copies)]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = benchmark_leaks(documents(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 7, False), (1, 7, False), (2, 7, True)]
+
+
 def test_benchmark_items_in_other_case(spark):
     item = "A train takes Anna Berg from Oslo to Bergen with 12 bags so how many of them does Anna lose when she sleeps"
     items = [item, item.upper(), item.lower()]
