@@ -18,7 +18,7 @@ from rollcall.session import materialize
 from rollcall.sources.tables import read_table
 
 WINDOW = 8  # template words
-LEAST_LITERAL = 5  # words of a window that must be no placeholders
+LEAST_LITERAL = 5  # words of a window that must be no placeholders; of a shorter item, as large a share
 LEAST_SHARE = 0.5  # of an item's windows that a document must hold
 BROADCAST_WINDOWS = 500_000  # benchmark windows, of 40 bytes each, up to which they are sent to every executor
 
@@ -67,28 +67,28 @@ def with_names(words: Column, template: Column) -> Column:
     return F.transform(words, one)
 
 
-def windows_at(template: Column, places: Column) -> Column:
+def windows_at(template: Column, places: Column, width: int = WINDOW) -> Column:
     """Place and hash of the windows that begin at ``places``. Reading single words, unlike ``slice``, copies no array."""
-    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(*[F.get(template, at + k) for k in range(WINDOW)]).alias("window")))
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(*[F.get(template, at + k) for k in range(width)]).alias("window")))
 
 
-def all_places(template: Column) -> Column:
+def all_places(template: Column, width: int = WINDOW) -> Column:
     """Where windows begin; a shorter template is one window."""
-    return F.sequence(F.lit(0), F.greatest(F.size(template) - WINDOW, F.lit(0)))
+    return F.sequence(F.lit(0), F.greatest(F.size(template) - width, F.lit(0)))
 
 
-def places_with_names(template: Column) -> Column:
+def places_with_names(template: Column, width: int = WINDOW) -> Column:
     """Where windows begin that hold a name's placeholder."""
-    last = F.greatest(F.size(template) - WINDOW, F.lit(0))
+    last = F.greatest(F.size(template) - width, F.lit(0))
     names = F.filter(F.sequence(F.lit(0), F.size(template) - 1), lambda at: F.get(template, at) == NAME)
     return F.array_distinct(F.flatten(F.transform(
-        names, lambda at: F.sequence(F.least(F.greatest(at - WINDOW + 1, F.lit(0)), last), F.least(at, last)))))
+        names, lambda at: F.sequence(F.least(F.greatest(at - width + 1, F.lit(0)), last), F.least(at, last)))))
 
 
-def windows_in(words: Column) -> Column:
-    """All windows of the words of a text, and those with names a second time with placeholders for them."""
+def windows_in(words: Column, widths: list[int]) -> Column:
+    """All windows, of each width, of the words of a text, and those with names a second time with placeholders for them."""
     return let(words, lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: F.concat(
-        windows_at(plain, all_places(plain)), windows_at(named, places_with_names(named))))))
+        *[windows_at(plain, all_places(plain, n), n) for n in widths], *[windows_at(named, places_with_names(named, n), n) for n in widths]))))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -109,14 +109,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     literal = F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.lit(WINDOW)), lambda x: ~x.isin(NUMBER, UNIT, NAME)))
     slots = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.get("item_template", F.col("item_at") + k).isin(NUMBER, UNIT, NAME))
     slots = F.transform(slots, lambda k: F.struct(k.alias("k"), value_of(F.get("item_words", F.col("item_at") + k)).alias("item")))
-    windows = windows.where(literal >= LEAST_LITERAL).select(
+    windows = windows.where(literal * WINDOW >= LEAST_LITERAL * F.least(F.size("template"), F.lit(WINDOW))).select(
         "item_id", "named", "item_at", "window", F.size("item_words").alias("n_words"), slots.alias("slots"))
     slotted = materialize(windows, "benchmark-windows")
     windows = slotted.select("item_id", "named", "item_at", "window")
+    # An item shorter than a window is one window of its own length; at most seven such lengths occur.
+    widths = [WINDOW, *(n for (n,) in slotted.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect())]
     sizes = slotted.groupBy("item_id", "named").agg(F.countDistinct("window").alias("n_windows"), F.max("n_words").alias("n_words"))
 
     rows = docs.where("doc_id is not null and trim(text) != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = rows.select("doc_id", "text_key", F.inline(windows_in(words_of(F.col("text")))).alias("doc_at", "window"))
+    found = rows.select("doc_id", "text_key", F.inline(windows_in(words_of(F.col("text")), widths)).alias("doc_at", "window"))
     few = windows.count() <= BROADCAST_WINDOWS
     found = found.join(F.broadcast(windows) if few else windows, "window")
     # A frequent window combines before the shuffle: per document and item one row for each place where the item may begin.
@@ -131,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     half = F.floor(F.col("n_words") / 2).cast("int")
     held = rows.join(found, ["doc_id", "text_key"]).withColumn("begin", F.greatest(F.col("first_word") - half - 1, F.lit(0)))
     held = held.withColumn("piece", F.slice(words_of(F.col("text")), F.col("begin") + 1, F.col("n_words") + 2 * half + 2)).drop("text")
-    held = held.select("*", F.inline(windows_in(F.col("piece"))).alias("at", "window"))
+    held = held.select("*", F.inline(windows_in(F.col("piece"), widths)).alias("at", "window"))
     held = held.withColumn("piece", F.slice("piece", F.col("at") + 1, F.lit(WINDOW))).join(slotted.drop("named", "n_words"), ["item_id", "window"])
     held = held.withColumn("shift", F.abs(F.col("begin") + F.col("at") - F.col("item_at") - F.col("first_word"))).where(F.col("shift") <= half)
     values = F.transform("slots", lambda s: F.struct(s["item"].alias("item"), value_of(F.get("piece", s["k"])).alias("doc")))

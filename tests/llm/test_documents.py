@@ -178,6 +178,15 @@ def test_benchmark_items_with_words_added_or_dropped(spark):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 7, False), (1, 7, False), (2, 7, True)]
 
 
+def test_short_benchmark_items_inside_texts(spark):
+    items = ["what is the capital of france?", "Define osmosis", "Add 3 and 4 to it", "12 13 14"]
+    before, after = (" ".join(prose(k, 30)) for k in (1, 2))
+    rows = [(0, f"{before}. What is the capital of France? {after}", "a"), (1, f"{before} define osmosis, {after}", "a"), (2, items[0], "a"),
+            (3, f"{before} add 5 and 6 to it {after}", "a"), (4, f"{before} what is the capital {after} 12 13 14", "a")]
+    found = benchmark_leaks(documents(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 1, False), (2, 0, False), (3, 2, True)]
+
+
 def test_benchmark_items_in_other_case(spark):
     item = "A train takes Anna Berg from Oslo to Bergen with 12 bags so how many of them does Anna lose when she sleeps"
     items = [item, item.upper(), item.lower()]
