@@ -103,6 +103,8 @@ def page_blocks(page: str) -> list[Block]:
             if tag in BLOCKS:
                 begin()
             continue
+        if tag in ("svg", "math") and found["attributes"].endswith("/"):
+            continue
         if tag in RAW:
             ended = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = ended.end() if ended else len(page)
