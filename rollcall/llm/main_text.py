@@ -54,6 +54,7 @@ WORD = re.compile(r"[^\W\d_]+")
 
 MOST_LINKED = 0.4  # share of linked characters beyond which a block is a menu
 LEAST_STOP_WORDS = 0.12  # share of stop words from which a block reads as running text
+LEAST_MARKED = 0.3  # share of the running text from which an article or main element tells where the story is
 LONG_BLOCK = 60  # characters from which a block can be decided alone
 
 
@@ -142,15 +143,26 @@ def marks_aside(attributes: str) -> bool:
 
 
 def label_blocks(blocks: list[Block]) -> list[bool]:
-    """Whether each block belongs to the main text."""
-    landmark = any(b.main and not b.aside for b in blocks)
-    labels: list[bool | None] = []
+    """Whether each block belongs to the main text.
+
+    An article or main element speaks for the blocks in it and against those around it, as far as it holds the page's running
+    text. One that holds little of it is a teaser beside the story, and says nothing.
+    """
+    densities = []
     for b in blocks:
         words = [w.lower() for w in WORD.findall(b.text)]
-        density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-        if b.aside or landmark and not b.main or b.linked > MOST_LINKED * len(b.text):
+        densities.append(sum(w in STOP_WORDS for w in words) / max(1, len(words)))
+    menus = [b.aside or b.linked > MOST_LINKED * len(b.text) for b in blocks]
+    running = [not menu and not b.heading and len(b.text) >= LONG_BLOCK and density >= LEAST_STOP_WORDS
+               for b, menu, density in zip(blocks, menus, densities, strict=True)]
+    story = [b for b, runs in zip(blocks, running, strict=True) if runs]
+    marked = sum(len(b.text) for b in story if b.main)
+    landmark = any(b.main and not b.aside for b in blocks) and marked >= LEAST_MARKED * sum(len(b.text) for b in story)
+    labels: list[bool | None] = []
+    for b, menu, runs, density in zip(blocks, menus, running, densities, strict=True):
+        if menu or landmark and not b.main:
             labels.append(False)
-        elif len(b.text) >= LONG_BLOCK and not b.heading and density >= LEAST_STOP_WORDS:
+        elif runs:
             labels.append(True)
         elif len(b.text) >= 3 * LONG_BLOCK and not landmark and density < LEAST_STOP_WORDS / 4:
             labels.append(False)
@@ -162,10 +174,10 @@ def label_blocks(blocks: list[Block]) -> list[bool]:
 def spread_labels(blocks: list[Block], labels: list[bool | None], landmark: bool) -> list[bool]:
     """Give undecided blocks the label of the nearest decided one; a heading looks at what follows it first.
 
-    In a marked article, blocks that stand around it decide nothing inside it, and neither do menus within it: they are
-    no evidence about the text beside them.
+    In a marked article, link lists count as neighbours, but blocks around it and adverts or comments within it don't: they
+    are no evidence about the text beside them.
     """
-    decided = [k for k, label in enumerate(labels) if label or label is False and not landmark]
+    decided = [k for k, label in enumerate(labels) if label or label is False and (not landmark or blocks[k].main and not blocks[k].aside)]
     out = []
     behind = 0
     for k, label in enumerate(labels):

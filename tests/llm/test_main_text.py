@@ -23,6 +23,7 @@ AD = "<div class='ad'>The best of all the offers that you have been waiting for
     f"<article><article class='comment'>{SECOND}</article>{ARTICLE}</article>",
     f"<ARTICLE>{ARTICLE.replace('</p>', '')}</ARTICLE><SCRIPT>if (a < b) '<p>no</p>'</SCRIPT><style>p {{}}</style><!-- <p>no</p> -->",
     f"<div class=cookie-notice><p>{FIRST}</div><article>{ARTICLE}",
+    f"<div class='story'>{ARTICLE}</div><article><a href='/next'>The next story of the day</a></article>",
     f"<svg viewBox='0 0 9 9' /><math/><article>{ARTICLE}</article><svg><text>{FIRST}</text></svg>",
 ])
 def test_layouts(page):
