@@ -1,8 +1,9 @@
 """Toxic documents by multiple-instance learning.
 
 Labels are known for documents only, but what offends is a sentence. Each sentence has a probability from its words, and a
-document is toxic unless all its sentences are harmless: P = 1 - (1 - p1)(1 - p2)... (noisy-or). Trained on document labels,
-the model learns which sentences explain them, and so can also point to them.
+document is toxic unless all its sentences are harmless: P = 1 - (1 - p0)(1 - p1)(1 - p2)... (noisy-or). Trained on document
+labels, the model learns which sentences explain them, and so can also point to them. The chance p0 that every document has
+counts once, and sentences without telling words add nothing, so that length alone makes no document toxic.
 """
 
 from __future__ import annotations
@@ -104,26 +105,25 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def train(rows: pd.DataFrame) -> np.ndarray:
     """Weights of the features, the last one being the bias, that make the document labels likely.
 
-    Each row is a document: toxic, sentences (their number), and the (sentence, feature) pairs of its telling features.
-    Sentences without any have the bias as their score and are only counted.
+    Each row is a document: toxic, and the (sentence, feature) pairs of its telling features. Sentences without any add nothing;
+    the bias counts once for the document.
     """
     toxic, n_pairs = rows["toxic"].to_numpy() == 1, rows["feature"].map(len).to_numpy()
     owner = np.repeat(np.arange(len(rows)), n_pairs)
     told, sentence = np.unique(owner * 2**32 + np.concatenate(rows["sentence"].to_list()), return_inverse=True)
     document = (told // 2**32).astype(np.int64)
     known, column = np.unique(np.concatenate(rows["feature"].to_list()).astype(np.int64), return_inverse=True)
-    plain = rows["sentences"].to_numpy() - np.bincount(document, minlength=len(rows))
     weights, mean, square = (np.zeros(len(known) + 1) for _ in range(3))
     weights[-1] = -5.0
     importance = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     for step in range(1, ROUNDS + 1):
         scores = np.bincount(sentence, weights[column], len(told)) + weights[-1]
-        harmless = np.bincount(document, log_harmless(scores), len(rows)) + plain * log_harmless(weights[-1])
+        harmless = np.bincount(document, log_harmless(scores), len(rows)) + log_harmless(weights[-1])
         chance = np.maximum(-np.expm1(harmless), 1e-12)
         # Derivative of the log-likelihood by a sentence's score; a toxic document asks its likeliest sentences for more.
         pull = np.where(toxic, -(1 - chance) / chance, 1.0) * importance
         slope = pull[document] / (1 + np.exp(-scores))
-        bias = slope.sum() + (pull * plain).sum() / (1 + np.exp(-weights[-1]))
+        bias = slope.sum() + pull.sum() / (1 + np.exp(-weights[-1]))
         gradient = np.append(np.bincount(column, slope[sentence], len(known)), bias) + SHRINK * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
@@ -163,7 +163,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most_labelled: int = MOS
             within = told - first[document[told]]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "chosen_by": batch.column("chosen_by"), "toxic": batch.column("toxic"),
-                "sentences": pa.array(np.diff(first), pa.int64()), "sentence": pa.ListArray.from_arrays(ends, pa.array(within, pa.int64())),
+                "sentence": pa.ListArray.from_arrays(ends, pa.array(within, pa.int64())),
                 "feature": pa.ListArray.from_arrays(ends, pa.array(by, pa.int64()))})
 
     def fit(listed: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +171,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most_labelled: int = MOS
         return pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()]})
 
     listed = chosen_texts.select("doc_id", "chosen_by", F.col("toxic").cast("int"), "text").mapInArrow(
-        list_telling, "doc_id long, chosen_by long, toxic int, sentences long, sentence array<long>, feature array<long>")
+        list_telling, "doc_id long, chosen_by long, toxic int, sentence array<long>, feature array<long>")
     found = listed.withColumn("task", F.lit(1)).groupBy("task").applyInPandas(fit, "weights binary").first()
     return np.frombuffer(found["weights"], np.float32)
 
@@ -193,7 +193,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             feature, sentence, document, words = sentence_features(batch.column("text").to_pylist(), features)
             told, by = sentence_pairs(feature, sentence, model[:-1] != 0)
             scores = np.bincount(told, model[by], len(document)) + model[-1]
-            chance = -np.expm1(np.bincount(document, log_harmless(scores), batch.num_rows))
+            quiet = log_harmless(model[-1])
+            # A sentence counts by what its words add to the chance that every document has.
+            chance = -np.expm1(quiet + np.bincount(document, np.minimum(0, log_harmless(scores) - quiet), batch.num_rows))
             worst: list[str | None] = [None] * batch.num_rows
             begins = np.searchsorted(document, np.arange(batch.num_rows + 1))
             first_word = np.concatenate([[0], np.cumsum([len(w) for w in words])])

@@ -225,11 +225,13 @@ def test_toxicity_on_held_out_documents(spark):
 
     rows = [(k, text(k % 4 == 0), "a") for k in range(600)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
-    docs = documents(spark, [*rows, (900, None, "a"), (901, "", "a")])
+    long = "w1 w2 w3. " * 100_000
+    docs = documents(spark, [*rows, (900, None, "a"), (901, "", "a"), (902, long, "a"), (903, f"{long} you foowit w1.", "a")])
     scored = {r.doc_id: r for r in score_toxicity(docs, train_on_labels(docs, labels)).collect()}
     right = sum((scored[k].toxicity >= 0.7) == (k % 4 == 0) for k in range(300, 600))
     assert right >= 294 and scored[900].toxicity < 0.1 and scored[901].toxicity < 0.1
     assert "wit" in scored[304].toxic_sentence
+    assert scored[902].toxicity < 0.1 and scored[903].toxicity >= 0.7 and "foowit" in scored[903].toxic_sentence
 
 
 def test_toxicity_with_odd_labels(spark):
