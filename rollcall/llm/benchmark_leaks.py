@@ -43,13 +43,18 @@ def value_of(word: Column) -> Column:
     return F.btrim(F.lower(word), F.lit(PUNCTUATION))
 
 
+def starts_within(word: Column, first: str, last: str) -> Column:
+    """Whether the first character lies in an ASCII range, by comparing whole words, which copies nothing."""
+    return (word >= first) & (word < chr(ord(last) + 1))
+
+
 def template_of(words: Column) -> Column:
     """One number per word: a hash of the lower-cased word without punctuation, or the type of a number's or unit's placeholder."""
 
     def one(word: Column, at: Column) -> Column:
         plain = F.translate(F.lower(word), PUNCTUATION, "")
-        return (F.when(F.substring(word, 1, 1).between("0", "9"), F.lit(NUMBER))
-                .when(F.substring(F.get(words, at - 1), 1, 1).between("0", "9") & plain.isin(UNITS), F.lit(UNIT))
+        return (F.when(starts_within(word, "0", "9"), F.lit(NUMBER))
+                .when(starts_within(F.get(words, at - 1), "0", "9") & plain.isin(UNITS), F.lit(UNIT))
                 .otherwise(F.xxhash64(plain)))
 
     return F.transform(words, one)
@@ -60,7 +65,7 @@ def with_names(words: Column, template: Column) -> Column:
 
     def one(word: Column, at: Column) -> Column:
         initial = F.substring(word, 1, 1)
-        name = (F.lower(initial) != initial) & F.coalesce(~F.substring(F.get(words, at - 1), -1, 1).isin(".", "!", "?", ":", "|"), F.lit(False))
+        name = ~starts_within(word, "a", "z") & (F.lower(initial) != initial) & F.coalesce(~F.substring(F.get(words, at - 1), -1, 1).isin(".", "!", "?", ":", "|"), F.lit(False))
         of_word = F.get(template, at)
         return F.when(name & ~of_word.isin(NUMBER, UNIT), F.lit(NAME)).otherwise(of_word)
 
