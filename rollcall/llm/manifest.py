@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.ordering import number_in_order
 from rollcall.session import materialize
-from rollcall.sources.tables import read_table
 
 FAN = 16  # children of a node
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 NODE = ["branch", "size", "lo", "hi", "digest"]
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def row_digest(columns: Sequence[Column]) -> Column:
@@ -112,13 +110,15 @@ def fold(leaf: Column, path: Column) -> Column:
     return F.aggregate(path, leaf, lambda digest, beside: F.sha2(F.concat(beside["left"], digest, beside["right"]), 256))
 
 
-def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of all ``documents``, checked against documents of which about a fifth have lost their capital letters."""
-    docs = read_table(spark, data_dir, "documents")
-    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    received = {c: F.translate("text", CAPITALS, CAPITALS.lower()) if c == "text" else F.col(c) for c in DOCUMENT_COLUMNS}
-    proofs = prove_rows(docs, others=[F.when(changed, row_digest(list(received.values()))).alias("received")])
+def verify_rows(docs: DataFrame, columns: Sequence[str] = DOCUMENT_COLUMNS, key: str = "doc_id", group: str = "source") -> DataFrame:
+    """Check the copy that somebody received of each row against the root of the dataset's manifest.
+
+    ``docs`` is as for ``prove_rows``, with a struct ``received`` of ``columns``, null where the row arrived as it is. Returns per row:
+    its key, leaf, subroot and root, proof_sha256 (of the path's hashes one after another), folded_root (to which the copy and the
+    path lead) and verified (whether that is the root).
+    """
+    copy = F.when(F.col("received").isNotNull(), row_digest([F.col("received")[c] for c in columns])).alias("copy")
     siblings = F.array_join(F.transform("path", lambda beside: F.concat(beside["left"], beside["right"])), "")
-    folded = fold(F.coalesce("received", "leaf"), F.col("path"))
-    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
-        "verified", F.col("folded_root") == F.col("root"))
+    folded = prove_rows(docs, columns, key, group, [copy]).select(
+        key, "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), fold(F.coalesce("copy", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))

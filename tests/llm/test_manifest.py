@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
-import zlib
 
-from rollcall.llm.manifest import FAN, document_manifest, prove_rows
+from rollcall.llm.manifest import FAN, verify_rows
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -39,9 +38,7 @@ def plain_manifest(rows: list[dict]) -> list[tuple]:
     out = []
     for group, (top, paths), rest in zip(groups, trees, upper, strict=True):
         for r, path in zip(group, paths, strict=True):
-            changed = r["doc_id"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0 and r["text"] is not None
-            lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in r["text"] or "")
-            folded = leaf({**r, "text": lower}) if changed else leaf(r)
+            folded = leaf(received(r) or r)
             for left, right in path + rest:
                 folded = digest(left, folded, right)
             out.append((r["doc_id"], leaf(r), top, root, digest(*(a + b for a, b in path + rest)), folded, folded == root))
@@ -56,26 +53,32 @@ def documents(sizes: dict[str | None, int]) -> list[dict]:
     return rows
 
 
-def compare(spark, folder: str, rows: list[dict]) -> None:
-    frame = spark.createDataFrame([(*[r[c] for c in COLUMNS], "x", 1) for r in rows],
-                                  "doc_id long, source string, lang string, n_chars long, text string, branch string, lo long")
-    frame.write.parquet(f"{folder}/documents.parquet")
-    found = document_manifest(spark, folder)
+def received(row: dict) -> dict | None:
+    """Some rows arrive with another text, and some as a copy without changes."""
+    return {**row, "text": (row["text"] or "").lower()} if row["doc_id"] and row["doc_id"] % 3 == 0 else None
+
+
+def compare(spark, rows: list[dict]) -> None:
+    columns = "doc_id long, source string, lang string, n_chars long, text string"
+    frame = spark.createDataFrame([(*[r[c] for c in COLUMNS], "x", 1, copy and tuple(copy[c] for c in COLUMNS)) for r in rows for copy in [received(r)]],
+                                  f"{columns}, branch string, lo long, received struct<{columns.replace(' ', ':').replace(',:', ',')}>")
+    found = verify_rows(frame)
     assert found.columns == ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
     assert sorted(map(tuple, found.collect()), key=repr) == plain_manifest(rows)
 
 
-def test_trees_of_all_shapes(spark, scratch):
+def test_trees_of_all_shapes(spark):
     rows = documents({None: 3, "": 1, "a": 1, "B": 16, "b": 17, "é": 2, "-": 5, "full": 256, "over": 257, "hot": 700, **{f"s{k}": 1 for k in range(12)}})
     rows += [rows[0], rows[5], rows[5]]  # repeated rows
     rows.append({**rows[30], "text": "same key, other text"})
     rows.append({**rows[40], "doc_id": None})
-    compare(spark, scratch, rows)
+    compare(spark, rows)
 
 
-def test_one_document(spark, scratch):
-    compare(spark, scratch, documents({"a": 1}))
+def test_one_document(spark):
+    compare(spark, documents({"a": 1}))
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert prove_rows(spark.createDataFrame([], "doc_id long, source string, lang string, n_chars long, text string")).count() == 0
+    columns = "doc_id long, source string, lang string, n_chars long, text string"
+    assert verify_rows(spark.createDataFrame([], f"{columns}, received struct<doc_id:long,source:string,lang:string,n_chars:long,text:string>")).count() == 0
