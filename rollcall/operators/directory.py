@@ -103,14 +103,10 @@ def snapshot_diff(legacy: DataFrame, current: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
-def manager_chain(spark: SparkSession, directory: DataFrame) -> DataFrame:
-    """Steps from each person to the top of the organisation by manager codes, by pointer doubling.
+def manager_links(directory: DataFrame) -> DataFrame:
+    """Each person (id, position_code) with the ``holder`` of its manager code, and whether it is at the ``top``.
 
-    The holder of a position is its lowest id. Each person points to the holder of its manager
-    code; a person is top when that code is null, 0, held by nobody or its own position. Each
-    round doubles the jump length, so a chain of depth d resolves in about log2(d) rounds. Only people
-    without a result go into the next round. When a round resolves nobody, the rest lead into loops
-    and get null.
+    The holder of a position is its lowest id. A person is top when the manager code is null, 0, held by nobody or its own position.
     """
     people = directory.select("id", "position_code", "manager_code")
     holders = people.where(F.col("position_code").isNotNull()).groupBy("position_code").agg(
@@ -118,7 +114,18 @@ def manager_chain(spark: SparkSession, directory: DataFrame) -> DataFrame:
     linked = people.join(holders.withColumnRenamed("position_code", "manager_code"), "manager_code", "left")
     is_top = (F.col("manager_code").isNull() | (F.col("manager_code") == 0) | F.col("holder").isNull()
               | (F.col("manager_code") == people["position_code"]))
-    linked = materialize(linked.select("id", people["position_code"], "holder", is_top.alias("top")), "manager-chain")
+    return linked.select("id", people["position_code"], "holder", is_top.alias("top"))
+
+
+def manager_chain(spark: SparkSession, directory: DataFrame) -> DataFrame:
+    """Steps from each person to the top of the organisation by manager codes, by pointer doubling.
+
+    Everybody but top people points to the holder of their manager code (``manager_links``). Each
+    round doubles the jump length, so a chain of depth d resolves in about log2(d) rounds. Only people
+    without a result go into the next round. When a round resolves nobody, the rest lead into loops
+    and get null.
+    """
+    linked = materialize(manager_links(directory), "manager-chain")
     resolved = linked.where("top").select("id", F.lit(0).alias("depth"), F.col("position_code").alias("top_position"))
     left = linked.where("not coalesce(top, false)").select("id", F.col("holder").alias("target"), F.lit(1).alias("dist"))
     while True:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import ENABLED, INACTIVE, timestamp_text
+from rollcall.session import materialize
 
 DIRECTORY_FIELDS = ["directory_id", "matched_email", "matched_upn", "matched_terminated_at"]
 # A directory key held by more rows than this is split over several tasks, and the number of
@@ -39,8 +40,17 @@ SALTS = 32
 SALTS_SETTING = "rollcall.match.salts"
 
 
-def _setting(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(name, str(default)))
+# The list of hot keys is broadcast from this threshold on; under a lower one it could hold a large share of all keys.
+BROADCAST_FROM = 1_000
+
+
+def match_setting(df: DataFrame) -> tuple[int, int]:
+    """The session's hot-key threshold and number of slices."""
+    conf = df.sparkSession.conf
+    hot_key_rows, salts = int(conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS))), int(conf.get(SALTS_SETTING, str(SALTS)))
+    if hot_key_rows < 1 or salts < 1:
+        raise ValueError(f"{HOT_KEY_ROWS_SETTING} and {SALTS_SETTING} must be at least 1")
+    return hot_key_rows, salts
 
 
 def _directory_side(directory: DataFrame) -> DataFrame:
@@ -84,12 +94,14 @@ def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     if hot is None:
         hot = (right.groupBy(F.col(right_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > hot_key_rows).select("_hot_key"))
-    hot_right = right.join(F.broadcast(hot), F.col(right_key) == F.col("_hot_key"), "left")
+    if hot_key_rows >= BROADCAST_FROM:
+        hot = F.broadcast(hot)
+    hot_right = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
     salted_right = hot_right.select(
         *right.columns,
         F.when(F.col("_hot_key").isNotNull(), F.pmod(F.xxhash64(spread), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int").alias("_salt_r"))
-    hot_left = left.join(F.broadcast(hot), F.col(left_key) == F.col("_hot_key"), "left")
+    hot_left = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
     copies = F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_left = hot_left.select(*left.columns, F.explode(copies).alias("_salt_l"))
     on = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
@@ -108,18 +120,19 @@ def match_any_key(roster: DataFrame, directory: DataFrame, email: str = "email",
     ``hot_key_rows`` and ``salts`` default to the session settings ``rollcall.match.hotKeyRows`` and
     ``rollcall.match.salts``, else 100,000 and 32.
     """
-    hot_key_rows = _setting(roster, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS) if hot_key_rows is None else hot_key_rows
-    salts = _setting(roster, SALTS_SETTING, SALTS) if salts is None else salts
+    set_rows, set_salts = match_setting(roster)
+    hot_key_rows = set_rows if hot_key_rows is None else hot_key_rows
+    salts = set_salts if salts is None else salts
     roster_cols = roster.columns
     out = roster_cols + DIRECTORY_FIELDS
     by_email_side = _directory_side(directory).where(F.col("matched_email").isNotNull()).drop("d_login")
     by_login_side = _directory_side(directory).where(F.col("d_login").isNotNull())
     keys = directory_keys(directory)
 
-    email_pairs = salted_inner_join(roster, by_email_side, email, "matched_email", salts=salts,
+    email_pairs = salted_inner_join(roster, by_email_side, email, "matched_email", hot_key_rows=hot_key_rows, salts=salts,
                                     hot=hot_keys(keys, "email", hot_key_rows))
     not_equal_email = ~F.coalesce(F.col(email) == F.col("matched_email"), F.lit(False))
-    login_pairs = salted_inner_join(roster, by_login_side, username, "d_login", not_equal_email, salts=salts,
+    login_pairs = salted_inner_join(roster, by_login_side, username, "d_login", not_equal_email, hot_key_rows, salts,
                                     hot=hot_keys(keys, "login", hot_key_rows))
 
     emails = keys.where(F.col("kind") == "email").select(F.col("key").alias("_d_email"))
@@ -154,3 +167,21 @@ def label_pairs(pairs: DataFrame, as_of) -> DataFrame:
         F.when(F.col("matched_email").isNotNull(), F.lit(ENABLED)).otherwise(F.lit(INACTIVE)).alias("status"),
         as_timestamp(as_of).alias("generated_at"),
     )
+
+
+def recheck_accounts(report: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Accounts of a report that are enabled in exactly one of two directories: run_id, username, email and change.
+
+    ``report`` was matched against the directory ``before``. An account is enabled when any of its rows is. Directory rows whose email
+    and login are the same in both directories enable the same accounts, so only accounts that hold an email or login of another row
+    are matched with ``after``. ``change`` is ``gained`` when only ``after`` enables the account, and else ``lost``.
+    """
+    accounts = report.groupBy("run_id", "username").agg(F.min("email").alias("email"), F.bool_or(F.col("status") == ENABLED).alias("was"))
+    old, new = (d.select("email", "login") for d in (before, after))
+    changed = materialize(old.subtract(new).union(new.subtract(old)), "changed-people")
+    emails = changed.where("email is not null").select("email").distinct().withColumn("by_email", F.lit(True))
+    logins = changed.where("login is not null").select(F.col("login").alias("username")).distinct().withColumn("by_login", F.lit(True))
+    touched = accounts.join(emails, "email", "left").join(logins, "username", "left").where("by_email or by_login")
+    pairs = match_any_key(materialize(touched.select(*accounts.columns), "touched-accounts"), after)
+    now = pairs.groupBy("run_id", "username", "email", "was").agg(F.bool_or(F.col("matched_email").isNotNull()).alias("now"))
+    return now.where("was != now").select("run_id", "username", "email", F.when(F.col("now"), "gained").otherwise("lost").alias("change"))

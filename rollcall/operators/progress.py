@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.match import as_timestamp
 
-# Stage of the event that reports a failed run.
+# Stages of the events that report a failed and a completed run.
 ERROR_STAGE = "Error"
+DONE_STAGE = "Completado"
 # Default age after which an unfinished run counts as stalled, in minutes.
 STALL_MINUTES = 10
 
@@ -34,6 +35,11 @@ def latest_progress(events: DataFrame) -> DataFrame:
                          "e.stage", "e.message", "e.emitted_at")
 
 
+def completed_runs(events: DataFrame) -> DataFrame:
+    """Runs (run_id) whose latest event reports their completion."""
+    return latest_progress(events).where(F.col("stage") == DONE_STAGE).select("run_id")
+
+
 def stalled_runs(latest: DataFrame, as_of, minutes: int = STALL_MINUTES) -> DataFrame:
     """Runs whose latest event is below 100 percent, not an error, and older than ``minutes``."""
     cutoff = as_timestamp(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import ENABLED, INACTIVE, email_domain, percent_one_decimal
-from rollcall.operators.match import as_timestamp, salted_inner_join
+from rollcall.operators.match import as_timestamp, match_setting, salted_inner_join
 from rollcall.operators.ordering import number_in_order
 
 # Defaults of the results screen.
@@ -214,11 +214,12 @@ def case_only_misses(report: DataFrame, directory: DataFrame) -> DataFrame:
             .select("run_id", "username", F.lower("email").alias("le"), F.lower("username").alias("lu")))
     d = directory.select(F.col("id").alias("candidate_id"), F.lower("email").alias("de"), F.lower("login").alias("dl"))
     both = F.coalesce(F.col("lu") == F.col("dl"), F.lit(False))
-    by_email = (salted_inner_join(miss, d.where(F.col("de").isNotNull()), "le", "de", spread="candidate_id")
+    hot_key_rows, salts = match_setting(report)
+    by_email = (salted_inner_join(miss, d.where(F.col("de").isNotNull()), "le", "de", None, hot_key_rows, salts, "candidate_id")
                 .select("run_id", "username", "candidate_id",
                         F.when(both, F.lit("both")).otherwise(F.lit("email")).alias("via")))
     not_email = ~F.coalesce(F.col("le") == F.col("de"), F.lit(False))
-    by_login = (salted_inner_join(miss, d.where(F.col("dl").isNotNull()), "lu", "dl", not_email, spread="candidate_id")
+    by_login = (salted_inner_join(miss, d.where(F.col("dl").isNotNull()), "lu", "dl", not_email, hot_key_rows, salts, "candidate_id")
                 .select("run_id", "username", "candidate_id", F.lit("login").alias("via")))
     return by_email.unionByName(by_login)
 

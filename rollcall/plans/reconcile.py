@@ -16,7 +16,7 @@ from rollcall.operators import directory as dirops
 from rollcall.operators import report as rpt
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import label_pairs, match_any_key
-from rollcall.session import materialize
+from rollcall.session import materialize, scratch_path
 from rollcall.sinks import store, workbook
 from rollcall.sources.tables import read_table
 
@@ -58,6 +58,11 @@ def _report(spark: SparkSession, entries: DataFrame, identities: DataFrame, as_o
     return staged_report(entries, identities, as_of) if report_dir is None else store.read_report(spark, report_dir)
 
 
+def match_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
+    """The report of all staged runs: the one stored in ``report_dir``, or else matched anew."""
+    return _report(spark, *_inputs(spark, data_dir), as_of, report_dir)
+
+
 def reconcile_staged(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      report_dir: str | None = None, run_log_dir: str | None = None) -> DataFrame:
     """Match every staged run against the directory on email or login and label each pair.
@@ -144,13 +149,25 @@ def _export(spark: SparkSession, data_dir: str, inactive_only: bool, as_of, out_
     rows = rpt.export_rows(_report(spark, entries, identities, as_of, report_dir), inactive_only=inactive_only)
     if out_dir is not None:
         rows = materialize(rows, "export-rows")
-        sheet, prefix = ((workbook.INACTIVE_SHEET, workbook.INACTIVE_PREFIX) if inactive_only
-                         else (workbook.RESULTS_SHEET, workbook.RESULTS_PREFIX))
-        files = workbook.export_workbooks(rows, _runs(entries), sheet, prefix, as_of)
-        workbook.save_files(files, out_dir).write.format("noop").mode("overwrite").save()
+        sheet = workbook.INACTIVE_SHEET if inactive_only else workbook.RESULTS_SHEET
+        workbook.write_workbooks(rows.withColumn("sheet", F.lit(sheet)), _runs(entries), [sheet], as_of, out_dir)
     return rows
 
 
+def export_files(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Write both downloads of every run to ``out_dir``, or else under the checkpoint folder, and read all their lines back.
+
+    A header line is row 1 of its file; data starts at row 2 and goes on in the next part where a sheet is full.
+    """
+    entries, identities = _inputs(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "exports")
+    report = materialize(_report(spark, entries, identities, as_of, report_dir), "export-report")
+    sheets = {workbook.RESULTS_SHEET: False, workbook.INACTIVE_SHEET: True}
+    parts = [rpt.export_rows(report, inactive_only).withColumn("sheet", F.lit(sheet)) for sheet, inactive_only in sheets.items()]
+    files = workbook.write_workbooks(materialize(parts[0].unionByName(parts[1]), "export-rows"), _runs(entries), list(sheets), as_of, out_dir)
+    return workbook.read_workbooks(spark, files, out_dir)
+
+
 def export_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
                   report_dir: str | None = None) -> DataFrame:
     """Sheet rows of every run's results download.

@@ -63,6 +63,10 @@ REPORT = _struct(
     ("status", S, False), ("generated_at", TS, False),
 )
 
+RUN_OUTCOMES = _struct(
+    ("run_id", S, False), ("total", L, False), ("enabled", L, False), ("inactive", L, False), ("succeeded", B, False), ("message", S, True),
+)
+
 TABLES = {
     "uploads": UPLOADS,
     "roster_cells": ROSTER_CELLS,

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Files that are renamed at the same time: each takes one short call to the file system.
+RENAMES_AT_ONCE = 16
+
+
 def build_session(master: str | None = None, app_name: str = "rollcall", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
@@ -108,6 +113,37 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rename_files(spark: SparkSession, out_dir: str, write) -> None:
+    """Give files of a partitioned table names of their own in ``out_dir``, on any file system that Spark reaches.
+
+    ``write`` stores a table that is partitioned by one column, with one file per value, in the new folder it is given. Each file is
+    moved to ``out_dir`` under its partition's value, over any earlier file of that name. Only names pass through the driver.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(out_dir)
+    folder = hadoop.Path(target, f"_writing-{uuid.uuid4().hex}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = target.getFileSystem(conf)
+    files.mkdirs(target)
+    context = hadoop.FileContext.getFileContext(files.makeQualified(target).toUri(), conf)
+    replace = gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    try:
+        write(folder.toString())
+
+        def move(partition) -> None:
+            name = partition.getName().partition("=")[2]
+            for path in [s.getPath() for s in files.listStatus(partition)]:
+                if not path.getName().startswith("."):  # a checksum moves with its file
+                    context.rename(files.makeQualified(path), files.makeQualified(hadoop.Path(target, name)), replace)
+
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(move, [s.getPath() for s in files.listStatus(folder) if s.isDirectory()]))
+    finally:
+        files.delete(folder, True)
+
+
 _SHIPPED: set[str] = set()
 
 

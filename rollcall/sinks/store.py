@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.operators.match import as_timestamp
 from rollcall.schemas import REPORT, RUN_LOG
@@ -20,7 +21,7 @@ from rollcall.session import materialize
 # Stage name and messages of the matching step in the run log.
 MATCH_STAGE = "Cruce"
 MATCH_DONE = "Cruce completado exitosamente"
-MATCH_EMPTY = "No se generaron registros de cruce"
+MATCH_EMPTY = "Error al ejecutar cruce de usuarios"
 
 
 def by_run(df: DataFrame) -> DataFrame:
@@ -39,24 +40,44 @@ def write_runs(df: DataFrame, path: str) -> None:
      .partitionBy("run_id").parquet(path))
 
 
-def write_report(report: DataFrame, path: str, runs: DataFrame | None = None) -> None:
-    """Replace the report partitions of ``runs``, or else of the runs present in ``report``; other runs stay.
+def replace_runs(rows: DataFrame, path: str, schema: StructType, runs: DataFrame | None = None) -> None:
+    """Replace the rows of ``runs``, or else of the runs present in ``rows``, in a table of ``schema``; other runs stay.
 
-    A run of ``runs`` without report rows is stored as one row without a status, which ``read_report`` skips. So its earlier
+    A run of ``runs`` without rows is stored as one row that holds nothing but its run_id, which ``read_runs`` skips. So its earlier
     rows go, as they would not if nothing were written for it.
     """
-    rows = report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT.fields])
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if runs is not None:
-        rows = materialize(rows, "report")
+        rows = materialize(rows, "runs")
         empty = runs.select("run_id").distinct().join(rows.select("run_id").distinct(), "run_id", "left_anti")
         rows = rows.unionByName(empty.select(*[F.col("run_id") if f.name == "run_id" else F.lit(None).cast(f.dataType).alias(f.name)
-                                               for f in REPORT.fields]))
+                                               for f in schema.fields]))
     write_runs(rows, path)
 
 
+def clear_runs(runs: DataFrame, path: str, schema: StructType) -> None:
+    """Remove all rows of ``runs`` from a table of ``schema``; the files of other runs are not touched."""
+    replace_runs(runs.sparkSession.createDataFrame([], schema), path, schema, runs)
+
+
+def read_runs(spark, path: str, schema: StructType) -> DataFrame:
+    """A table written by ``replace_runs``, with its declared schema (an empty table has no data files to infer from).
+
+    An empty run id is stored in the partition for missing values and comes back as it was, since no run id is null.
+    """
+    filled = next(f.name for f in schema.fields if not f.nullable and f.name != "run_id")
+    stored = spark.read.schema(schema).parquet(path).where(F.col(filled).isNotNull())
+    return stored.select(*[F.coalesce("run_id", F.lit("")).alias("run_id") if c == "run_id" else c for c in schema.names])
+
+
+def write_report(report: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Replace the report rows of ``runs``, or else of the runs present in ``report``; other runs stay."""
+    replace_runs(report, path, REPORT, runs)
+
+
 def read_report(spark, path: str) -> DataFrame:
-    """The stored report with its declared schema (an empty report has no data files to infer from)."""
-    return spark.read.schema(REPORT).parquet(path).where(F.col("status").isNotNull())
+    """The stored report."""
+    return read_runs(spark, path, REPORT)
 
 
 def match_log_rows(runs: DataFrame, report: DataFrame, as_of) -> DataFrame:

@@ -28,6 +28,18 @@ def damaged(package: bytes) -> bytes:
     return package[:start] + b"\xff" * info.compress_size + package[start + info.compress_size:]
 
 
+def changed(package: bytes, *replace: bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """The same package with other texts in its parts: each odd argument is replaced by the next one."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(package)) as old, zipfile.ZipFile(out, "w", method) as new:
+        for part in old.namelist():
+            text = old.read(part)
+            for a, b in zip(replace[::2], replace[1::2], strict=True):
+                text = text.replace(a, b)
+            new.writestr(part, text)
+    return out.getvalue()
+
+
 def encrypted(package: bytes) -> bytes:
     """The same package with every part marked as encrypted."""
     out = bytearray(package)
@@ -41,15 +53,18 @@ def encrypted(package: bytes) -> bytes:
 
 def test_unreadable_workbooks_give_one_error_each(spark):
     good = workbook_bytes("Hoja", [["a\x01_x0041_", "b"], ["c", None]])
-    wide = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(wide, "w") as new:
-        for part in old.namelist():
-            new.writestr(part, old.read(part).replace(b'r="A2"', b'r="ZZZZZZ2"'))
-    contents = [good, damaged(good), encrypted(good), wide.getvalue(), b"PK"]
+    packed = changed(good, method=zipfile.ZIP_LZMA)
+    contents = [good, damaged(good), encrypted(good), changed(good, b'r="A2"', b'r="ZZZZZZ2"'), b"PK",
+                changed(good, b'<row r="2"', b'<row r="99999999999999999999"'), changed(good, b'encoding="UTF-8"', b'encoding="x-none"'), damaged(packed)]
     rows = decode_workbooks(files(spark, contents).selectExpr("*", "'workbook' format")).collect()
     assert [(r.row_no, r.cells) for r in rows if r.file_id == 0] == [(1, ["a\x01_x0041_", "b"]), (2, ["c"])]
-    assert [[r.row_no for r in rows if r.file_id == k and r.error] for k in range(1, 5)] == [[None]] * 4
-    assert len(rows) == 6
+    assert [[r.row_no for r in rows if r.file_id == k and r.error] for k in range(1, 8)] == [[None]] * 7
+    assert len(rows) == 9
+
+
+def test_escaped_halves_of_characters(spark):
+    book = changed(workbook_bytes("Hoja", [["face", "half"]]), b">face<", b">_xD83D__xDE00_<", b">half<", b">a_xD83D_b<")
+    assert [r.cells for r in decode_workbooks(files(spark, [book]).selectExpr("*", "'workbook' format")).collect()] == [["\U0001f600", "a\ufffdb"]]
 
 
 def test_files_without_a_name_are_routed_by_content(spark):
