@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.components import connected_components, share_group_pairs
+from rollcall.llm.sharing import share_group_pairs
 from rollcall.llm.words import WordIds, mix, portions, runs_of_key
+from rollcall.operators.components import connected_components
 from rollcall.session import materialize, ship_package
 from rollcall.sources.tables import read_table
 

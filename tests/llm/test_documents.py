@@ -14,7 +14,6 @@ import pytest
 from rollcall.llm import near_duplicates as near
 from rollcall.llm import repeated_passages as passages
 from rollcall.llm.benchmark_leaks import benchmark_leaks
-from rollcall.llm.components import connected_components
 from rollcall.llm.encoding import TextEncoder
 from rollcall.llm.personal_data import BASE_KINDS, anchor_automaton, find_items, find_personal_data, passes_luhn
 from rollcall.llm.repeated_lines import remove_shared_lines
@@ -48,14 +47,6 @@ def smallest_reachable(ids, links):
     return out
 
 
-def test_components_of_random_links(spark):
-    rng = random.Random(1)
-    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(k, k + 1) for k in range(400, 440)]
-    found = connected_components(spark.createDataFrame([*links, (None, 1), (5, 5)], "a long, b long")).collect()
-    want = smallest_reachable({i for link in links for i in link}, links)
-    assert {r.id: r.component for r in found} == {i: c for i, c in want.items() if i != c}
-
-
 @pytest.mark.parametrize("task_shingles", [near.TASK_SHINGLES, 4_000])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, task_shingles):
     monkeypatch.setattr(near, "TASK_SHINGLES", task_shingles)
