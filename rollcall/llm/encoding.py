@@ -2,59 +2,93 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MEMO_WORDS = 1_000_000  # distinct words whose ids one Python worker remembers; beyond that it starts afresh
 TRAILING = b".,;:!?%&$#*"
+LATIN_LEADS = {bytes([b]) for b in range(0xC3, 0xCA)}  # first bytes of the characters from U+00C0 to U+027F
+LETTERS = ["abcdefghijklmnopqrstuvwxyz", "the . quick . brown . fox", "jumps over a lazy dog"]  # on which both ways to encode must agree
+DOT_ABOVE = "\u0307"  # joins a capital I to one letter, so texts with it keep their case
 JOINED = 50  # new words that the tokenizer reads as one text
 
 _MEMOS: dict[int, dict[bytes, bytes]] = {}
 
 
+def ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter or digit of ASCII or a letter of the Latin blocks behind it."""
+    return word[-1:].isalnum() or (word[-2:-1] in LATIN_LEADS and word[-2:].decode().lower().isalpha())
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned ids of ``width`` bytes: two if the vocabulary fits them, else four.
 
     With a tokenizer that drops white space, the ids of a text are those of its words one after another, so each distinct
-    word is encoded once per worker. With any other tokenizer whole texts are encoded.
+    word is encoded once per worker, in lower case if the tokenizer ignores case. With any other tokenizer whole texts are encoded.
     """
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
+        self.kind = f"<u{self.width}"
         self.memo = _MEMOS.setdefault(hash(model), {})
         parts = self._encode(["to  be\n\tor", "to", "be", "or"])
         self.by_word = parts[0] == b"".join(parts[1:])
+        self.folds_case = '"Lowercase"' in json.dumps(json.loads(model).get("normalizer"))
         self.stop = self._encode(["."])[0]
+        rules = json.loads(model) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.plain = Tokenizer.from_str(json.dumps(rules)) if self.by_word else self.tokenizer
+        if self._encode(LETTERS, self.plain) != self._encode(LETTERS):
+            self.plain = self.tokenizer
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        """Ids of each text. ``plain`` skips the rules that change or divide texts, which lower-case words of ASCII letters don't need."""
+        return [np.array(e.ids, self.kind).tobytes() for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each text has. A null text counts as empty."""
+        texts = texts.cast(pa.string()).fill_null("")
         if not self.by_word:
-            return self._encode(texts)
+            parts = self._encode(texts.to_pylist())
+            return np.frombuffer(b"".join(parts), self.kind), np.array([len(p) // self.width for p in parts], np.int64)
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        words = [t.encode().split() for t in texts]
-        self._learn(set().union(*words).difference(self.memo))
-        return [b"".join(map(self.memo.__getitem__, own)) for own in words]
+        if self.folds_case and not pc.any(pc.match_substring(texts, DOT_ABOVE)).as_py():
+            texts = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        line = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.binary()))
+        distinct = pc.binary_join(line, b"\n")[0].as_py().split(b"\n")[: len(coded.dictionary)]
+        self._learn(set(distinct).difference(self.memo))
+        known = [self.memo[w] for w in distinct]
+        word = coded.indices.to_numpy()
+        ids = np.frombuffer(b"".join(map(known.__getitem__, word.tolist())), self.kind)
+        size = np.fromiter(map(len, known), np.int64, len(known)) // self.width
+        behind = np.concatenate([[0], np.cumsum(size[word])])
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        return ids, np.diff(behind[ends], prepend=0)
 
     def _learn(self, words: set[bytes]) -> None:
         """A word that ends in a letter and then punctuation has the ids of both parts."""
-        cut = {w: core for w in words if (core := w.rstrip(TRAILING)) != w and core[-1:].isalnum()}
+        cut = {w: core for w in words if (core := w.rstrip(TRAILING)) != w and ends_in_letter(core)}
         parts = {part for w, core in cut.items() for part in (core, w[len(core) :])} | words.difference(cut)
         new = parts.difference(self.memo)
         dotted = [w for w in new if b"." in w]
         self.memo.update(zip(dotted, self._encode([w.decode() for w in dotted]), strict=True))
-        others = list(new.difference(dotted))
-        groups = [others[k : k + JOINED] for k in range(0, len(others), JOINED)]
-        for group, ids in zip(groups, self._encode([b" . ".join(g).decode() for g in groups]), strict=True):
-            self.memo.update(zip(group, self._cut(group, ids), strict=True))
+        letters = [w for w in new if w.isalpha() and w.islower()]  # of ASCII
+        for words, tokenizer in ((letters, self.plain), (list(new.difference(dotted, letters)), self.tokenizer)):
+            groups = [words[k : k + JOINED] for k in range(0, len(words), JOINED)]
+            for group, ids in zip(groups, self._encode([b" . ".join(g).decode() for g in groups], tokenizer), strict=True):
+                self.memo.update(zip(group, self._cut(group, ids), strict=True))
         self.memo.update({w: self.memo[core] + self.memo[w[len(core) :]] for w, core in cut.items()})
 
     def _cut(self, words: list[bytes], ids: bytes) -> list[bytes]:
         """Ids of each of the words, from those of all words with full stops between them."""
-        stops = np.flatnonzero(np.frombuffer(ids, f"<u{self.width}") == int.from_bytes(self.stop, "little")) * self.width
+        stops = np.flatnonzero(np.frombuffer(ids, self.kind) == int.from_bytes(self.stop, "little")) * self.width
         if len(stops) != len(words) - 1:  # the tokenizer has another use for the full stop's id
             return self._encode([w.decode() for w in words])
         starts, ends = [0, *(stops + self.width).tolist()], [*stops.tolist(), len(ids)]

@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
 
         target, number = open_folder(folder), TaskContext.get().partitionId()
         name, attempt = f"shard-{number:05d}", uuid.uuid4().hex
-        doc_ids, nulls, ends, total, payload = [], [], [], 0, None
+        doc_ids, nulls, sizes, payload = [], [], [], None
         for batch in portions(batches, "text", 1_000_000):
             if payload is None:
                 encoder = TextEncoder(model.value)
@@ -131,18 +131,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
             column = batch.column("doc_id")
             doc_ids.append(column.fill_null(0).to_numpy())
             nulls.append(column.is_null().to_numpy(zero_copy_only=False))
-            for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
-                payload.write(ids + END_ID.to_bytes(encoder.width, "little"))
-                total += len(ids) // encoder.width + 1
-                ends.append(total)
+            ids, size = encoder.encode(batch.column("text"))
+            payload.write(np.insert(ids, np.cumsum(size), END_ID))
+            sizes.append(size + 1)
         if payload is None:
             return  # an empty partition has no shard
         payload.close()
+        ends = np.cumsum(np.concatenate(sizes))
         with target.open_output_stream(f"{name}.index.{attempt}") as index:
-            index.write(encode_index(np.concatenate(doc_ids), np.concatenate(nulls), np.array(ends), encoder.width))
+            index.write(encode_index(np.concatenate(doc_ids), np.concatenate(nulls), ends, encoder.width))
         for kind in ("ids", "index"):
             target.move(f"{name}.{kind}.{attempt}", f"{name}.{kind}")
-        yield pa.RecordBatch.from_pydict({"shard": pa.array([number], pa.int32()), "n_docs": [len(ends)], "n_ids": [total]})
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([number], pa.int32()), "n_docs": [len(ends)], "n_ids": [int(ends[-1])]})
 
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

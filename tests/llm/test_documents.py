@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollcall.llm import near_duplicates as near
@@ -241,5 +242,6 @@ def test_ids_of_remembered_words_are_those_of_whole_texts():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         with open(os.path.join(folder, name), encoding="utf-8") as file:
             encoder = TextEncoder(file.read())
-        want = [np.array(e.ids, "<u2").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        assert encoder.encode(texts) == want
+        want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        ids, sizes = encoder.encode(pa.array([*texts, None]))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes))] == [*want, [], []]
