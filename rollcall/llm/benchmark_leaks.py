@@ -2,6 +2,7 @@
 
 Numbers, names and units become typed placeholders, so that a question and its re-parameterised copies share their template.
 Only capitals tell names, so texts are also compared with their names as plain words: a copy in other case is found too.
+Items with stretches of little but numbers are also compared word for word, since placeholders alone would fit any calculation.
 Windows of template words are hash-joined between documents and benchmark. A document that holds enough of an item's windows
 is then checked slot by slot in the windows found: each value of the item must stand for one value of the document throughout.
 Everything is a DataFrame expression.
@@ -72,6 +73,12 @@ def with_names(words: Column, template: Column) -> Column:
     return F.transform(words, one)
 
 
+def with_values(words: Column, template: Column) -> Column:
+    """The template with the hashes of numbers and units in place of their placeholders."""
+    return F.transform(template, lambda of_word, at: F.when(of_word.isin(NUMBER, UNIT), F.xxhash64(F.translate(F.lower(F.get(words, at)), PUNCTUATION, "")))
+                       .otherwise(of_word))
+
+
 def windows_at(template: Column, places: Column, width: int = WINDOW) -> Column:
     """Place and hash of the windows that begin at ``places``. Reading single words, unlike ``slice``, copies no array."""
     return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(*[F.get(template, at + k) for k in range(width)]).alias("window")))
@@ -82,18 +89,25 @@ def all_places(template: Column, width: int = WINDOW) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size(template) - width, F.lit(0)))
 
 
-def places_with_names(template: Column, width: int = WINDOW) -> Column:
-    """Where windows begin that hold a name's placeholder."""
+def places_with(template: Column, kinds: list[int], width: int = WINDOW) -> Column:
+    """Where windows begin that hold a placeholder of these kinds."""
     last = F.greatest(F.size(template) - width, F.lit(0))
-    names = F.filter(F.sequence(F.lit(0), F.size(template) - 1), lambda at: F.get(template, at) == NAME)
+    held = F.filter(F.sequence(F.lit(0), F.size(template) - 1), lambda at: F.get(template, at).isin(kinds))
     return F.array_distinct(F.flatten(F.transform(
-        names, lambda at: F.sequence(F.least(F.greatest(at - width + 1, F.lit(0)), last), F.least(at, last)))))
+        held, lambda at: F.sequence(F.least(F.greatest(at - width + 1, F.lit(0)), last), F.least(at, last)))))
 
 
 def windows_in(words: Column, widths: list[int]) -> Column:
-    """All windows, of each width, of the words of a text, and those with names a second time with placeholders for them."""
-    return let(words, lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: F.concat(
-        *[windows_at(plain, all_places(plain, n), n) for n in widths], *[windows_at(named, places_with_names(named, n), n) for n in widths]))))
+    """All windows, of each width, of the words of a text.
+
+    Those with names come a second time with placeholders for them, and those with numbers or units once more without placeholders.
+    """
+    def windows(words: Column, plain: Column, named: Column, exact: Column) -> Column:
+        return F.concat(*[windows_at(plain, all_places(plain, n), n) for n in widths], *[windows_at(named, places_with(named, [NAME], n), n) for n in widths],
+                        *[windows_at(exact, places_with(plain, [NUMBER, UNIT], n), n) for n in widths])
+
+    return let(words, lambda words: let(template_of(words), lambda plain: let(with_names(words, plain), lambda named: let(
+        with_values(words, plain), lambda exact: windows(words, plain, named, exact)))))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -101,37 +115,41 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Returns doc_id, item_id, share
     (of the item's windows found in the document), first_word (where the item would begin in the document) and changed
-    (whether numbers, names or units differ). Null and blank texts and null ids match nothing. Repeated rows give one pair.
-    Windows made mostly of placeholders are left out, and so are items that have no other.
+    (whether numbers, names or units differ in every place that holds the item). Null and blank texts and null ids match nothing.
+    Repeated rows give one pair, and an empty table gives an empty result. What is made mostly of placeholders counts only where it
+    stands word for word.
     """
     items = benchmark.where("item_id is not null and trim(text) != ''").select("item_id", words_of(F.col("text")).alias("item_words"))
     items = items.distinct().withColumn("plain", let(F.col("item_words"), template_of))
     items = materialize(items.withColumn("item_template", with_names(F.col("item_words"), F.col("plain"))), "benchmark-items")
-    # An item with names has two templates, of which a document may match either.
-    templates = items.withColumns({"named": F.lit(False), "template": F.col("plain")}).union(
-        items.where(F.array_contains("item_template", NAME)).withColumns({"named": F.lit(True), "template": F.col("item_template")}))
+    # An item with names or numbers has several templates, of which a document may match any.
+    exact = items.where(F.exists("plain", lambda x: x.isin(NUMBER, UNIT)))
+    templates = items.withColumns({"kind": F.lit("plain"), "template": F.col("plain")}).union(
+        items.where(F.array_contains("item_template", NAME)).withColumns({"kind": F.lit("named"), "template": F.col("item_template")})).union(
+        exact.withColumns({"kind": F.lit("exact"), "template": with_values(F.col("item_words"), F.col("plain"))}))
     windows = templates.select("*", F.inline(windows_at(F.col("template"), all_places(F.col("template")))).alias("item_at", "window"))
     literal = F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.lit(WINDOW)), lambda x: ~x.isin(NUMBER, UNIT, NAME)))
     slots = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.get("item_template", F.col("item_at") + k).isin(NUMBER, UNIT, NAME))
     slots = F.transform(slots, lambda k: F.struct(k.alias("k"), value_of(F.get("item_words", F.col("item_at") + k)).alias("item")))
     windows = windows.where(literal * WINDOW >= LEAST_LITERAL * F.least(F.size("template"), F.lit(WINDOW))).select(
-        "item_id", "named", "item_at", "window", F.size("item_words").alias("n_words"), slots.alias("slots"))
+        "item_id", "kind", "item_at", "window", F.size("item_words").alias("n_words"), slots.alias("slots"))
     slotted = materialize(windows, "benchmark-windows")
-    windows = slotted.select("item_id", "named", "item_at", "window")
+    windows = slotted.select("item_id", "kind", "item_at", "window", "n_words")
     # An item shorter than a window is one window of its own length; at most seven such lengths occur.
     widths = [WINDOW, *(n for (n,) in slotted.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect())]
-    sizes = slotted.groupBy("item_id", "named").agg(F.countDistinct("window").alias("n_windows"), F.max("n_words").alias("n_words"))
+    sizes = slotted.groupBy("item_id", "kind").agg(F.countDistinct("window").alias("n_windows"), F.max("n_words").alias("n_words"))
 
     rows = docs.where("doc_id is not null and trim(text) != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     found = rows.select("doc_id", "text_key", F.inline(windows_in(words_of(F.col("text")), widths)).alias("doc_at", "window"))
     few = windows.count() <= BROADCAST_WINDOWS
     found = found.join(F.broadcast(windows) if few else windows, "window")
-    # A frequent window combines before the shuffle: per document and item one row for each place where the item may begin.
-    found = found.groupBy("doc_id", "text_key", "item_id", "named").agg(
+    # Each stretch of twice the item's length is a place where it may stand; they overlap, so that one of them holds it whole.
+    stretch = F.floor((F.col("doc_at") - F.col("item_at")) / F.col("n_words"))
+    found = found.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    found = found.groupBy("doc_id", "text_key", "item_id", "kind", "stretch").agg(
         F.countDistinct("window").alias("n_found"), F.mode(F.col("doc_at") - F.col("item_at"), deterministic=True).alias("first_word"))
-    found = found.join(sizes, ["item_id", "named"]).withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
-    found = found.groupBy("doc_id", "text_key", "item_id").agg(
-        F.max("share").alias("share"), F.max("n_words").alias("n_words"), F.min_by("first_word", F.struct(-F.col("share"), "first_word")).alias("first_word"))
+    found = found.join(sizes, ["item_id", "kind"]).withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
+    found = found.groupBy("doc_id", "text_key", "item_id", "first_word").agg(F.max("share").alias("share"), F.max("n_words").alias("n_words"))
     found = materialize(found, "leak-candidates")
 
     # Around the place of the item, each of its windows is looked up where it stands, since added or dropped words shift those behind them.
@@ -139,7 +157,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     held = rows.join(found, ["doc_id", "text_key"]).withColumn("begin", F.greatest(F.col("first_word") - half - 1, F.lit(0)))
     held = held.withColumn("piece", F.slice(words_of(F.col("text")), F.col("begin") + 1, F.col("n_words") + 2 * half + 2)).drop("text")
     held = held.select("*", F.inline(windows_in(F.col("piece"), widths)).alias("at", "window"))
-    held = held.withColumn("piece", F.slice("piece", F.col("at") + 1, F.lit(WINDOW))).join(slotted.drop("named", "n_words"), ["item_id", "window"])
+    held = held.withColumn("piece", F.slice("piece", F.col("at") + 1, F.lit(WINDOW))).join(slotted.drop("kind", "n_words"), ["item_id", "window"])
     held = held.withColumn("shift", F.abs(F.col("begin") + F.col("at") - F.col("item_at") - F.col("first_word"))).where(F.col("shift") <= half)
     values = F.transform("slots", lambda s: F.struct(s["item"].alias("item"), value_of(F.get("piece", s["k"])).alias("doc")))
     held = held.groupBy("doc_id", "text_key", "item_id", "share", "first_word", "item_at").agg(F.min_by(values, F.struct("shift", "at")).alias("values"))

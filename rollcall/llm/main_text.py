@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,9 +20,10 @@ from rollcall.llm.words import portions
 from rollcall.session import ship_package
 from rollcall.sources.tables import read_table
 
+# Quotes count only where a value begins. The parts take all they can and give nothing back, so each tag is read once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>", re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 #: Elements whose content is no markup, or no text of the page.
@@ -52,17 +54,22 @@ STOP_WORDS = frozenset("""a an and are as at be been but by for from had has hav
     una y ya""".split())
 WORD = re.compile(r"[^\W\d_]+")
 
+LAST_LATIN = "\u024f"
+MOST_ASIDE = 0.8  # share of the text from which an element isn't beside the article, whatever its name
+MOST_AROUND = 20  # such elements inside one another that are told apart
 MOST_LINKED = 0.4  # share of linked characters beyond which a block is a menu
 LEAST_STOP_WORDS = 0.12  # share of stop words from which a block reads as running text
 LEAST_MARKED = 0.3  # share of the running text from which an article or main element tells where the story is
 LONG_BLOCK = 60  # characters from which a block can be decided alone
+MOST_OPEN = 500  # elements inside one another; deeper ones count as part of the last
 
 
 @dataclass
 class Block:
     main: bool
-    aside: bool
+    around: tuple[int, ...]  # the elements that set the block aside, from the outermost
     heading: bool
+    aside: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -70,13 +77,13 @@ class Block:
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order, with references decoded and white space joined."""
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside the main part, beside the article
-    blocks = [Block(False, False, False)]
-    links = 0
-    at = 0
+    open_tags: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, inside the main part, elements beside the article
+    blocks = [Block(False, (), False)]
+    links = at = marked = 0
+    last_end = page.rfind(">")
 
     def begin() -> None:
-        tags = open_tags[-1] if open_tags else ("", False, False)
+        tags = open_tags[-1] if open_tags else ("", False, ())
         blocks.append(Block(tags[1], tags[2], any(t[0] in ("h1", "h2", "h3", "h4", "h5", "h6") for t in open_tags[-3:])))
 
     def add(text: str) -> None:
@@ -85,7 +92,7 @@ def page_blocks(page: str) -> list[Block]:
             blocks[-1].linked += len(text.strip()) if links else 0
 
     while at < len(page):
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at) if at <= last_end or "<!" in page[at:] else None
         if not found:
             add(html.unescape(page[at:]))
             break
@@ -117,13 +124,15 @@ def page_blocks(page: str) -> list[Block]:
             if depth is None or tag not in ENDS_ITSELF.get(open_tags[depth][0], ()):
                 break
             del open_tags[depth:]
-        _, main, aside = open_tags[-1] if open_tags else ("", False, False)
-        if tag not in VOID and not found["attributes"].endswith("/"):
+        _, main, around = open_tags[-1] if open_tags else ("", False, ())
+        if tag not in VOID and not found["attributes"].endswith("/") and len(open_tags) < MOST_OPEN:
             # Words on the outermost article describe the page; on an article within it, a comment or a related item.
-            aside = aside or tag in ASIDE or tag == "header" and not main
-            aside = aside or (main or tag not in ("html", "body", *MAIN)) and marks_aside(found["attributes"])
+            aside = tag in ASIDE or tag == "header" and not main
+            if aside or (main or tag not in ("html", "body", *MAIN)) and marks_aside(found["attributes"]):
+                marked += 1
+                around = (*around, marked) if len(around) < MOST_AROUND else around
             main = main or tag in MAIN
-            open_tags.append((tag, main, aside))
+            open_tags.append((tag, main, around))
             links = 1 if tag == "a" else links
         if tag in BLOCKS:
             begin()
@@ -142,19 +151,41 @@ def marks_aside(attributes: str) -> bool:
     return "hidden" in values or bool(ASIDE_WORDS.intersection(re.split(r"[^a-z]+", words)))
 
 
+def stop_word_density(text: str) -> float:
+    """Share of stop words; a text in other letters than those of the languages listed counts as running text."""
+    words = [w.lower() for w in WORD.findall(text)]
+    if sum(len(w) for w in words if w[0] > LAST_LATIN) > sum(map(len, words)) / 2:
+        return 1.0
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def set_aside(blocks: list[Block], linked: list[bool]) -> None:
+    """Decide which blocks lie beside the article.
+
+    An element that holds most of the page's text, menus aside, is no part beside the article: a form around everything, for instance.
+    """
+    held: Counter[int] = Counter()
+    for b, menu in zip(blocks, linked, strict=True):
+        if not menu:
+            held.update(dict.fromkeys((0, *b.around), len(b.text)))
+    wrappers = {element for element, size in held.items() if size >= MOST_ASIDE * held[0]}
+    for b in blocks:
+        b.aside = not wrappers.issuperset(b.around)
+
+
 def label_blocks(blocks: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text.
 
     An article or main element speaks for the blocks in it and against those around it, as far as it holds the page's running
     text. One that holds little of it is a teaser beside the story, and says nothing.
     """
-    densities = []
-    for b in blocks:
-        words = [w.lower() for w in WORD.findall(b.text)]
-        densities.append(sum(w in STOP_WORDS for w in words) / max(1, len(words)))
-    menus = [b.aside or b.linked > MOST_LINKED * len(b.text) for b in blocks]
-    running = [not menu and not b.heading and len(b.text) >= LONG_BLOCK and density >= LEAST_STOP_WORDS
-               for b, menu, density in zip(blocks, menus, densities, strict=True)]
+    densities = [stop_word_density(b.text) for b in blocks]
+    linked = [b.linked > MOST_LINKED * len(b.text) for b in blocks]
+    reads = [not menu and not b.heading and len(b.text) >= LONG_BLOCK and density >= LEAST_STOP_WORDS
+             for b, menu, density in zip(blocks, linked, densities, strict=True)]
+    set_aside(blocks, linked)
+    menus = [b.aside or menu for b, menu in zip(blocks, linked, strict=True)]
+    running = [runs and not b.aside for b, runs in zip(blocks, reads, strict=True)]
     story = [b for b, runs in zip(blocks, running, strict=True) if runs]
     marked = sum(len(b.text) for b in story if b.main)
     landmark = any(b.main and not b.aside for b in blocks) and marked >= LEAST_MARKED * sum(len(b.text) for b in story)

@@ -176,7 +176,26 @@ def test_short_benchmark_items_inside_texts(spark):
     rows = [(0, f"{before}. What is the capital of France? {after}", "a"), (1, f"{before} define osmosis, {after}", "a"), (2, items[0], "a"),
             (3, f"{before} add 5 and 6 to it {after}", "a"), (4, f"{before} what is the capital {after} 12 13 14", "a")]
     found = benchmark_leaks(documents(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 1, False), (2, 0, False), (3, 2, True)]
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 1, False), (2, 0, False), (3, 2, True), (4, 3, False)]
+
+
+def test_every_verbatim_benchmark_item_is_found(spark):
+    """Random items, many of them mostly numbers, stand word for word in documents, also behind inconsistent variants of themselves."""
+    rng = random.Random(8)
+    items = [" ".join(rng.choice([str(rng.randrange(99)), rng.choice("+-*/="), "km", f"w{rng.randrange(300)}"]) for _ in range(rng.randrange(4, 40))) for _ in range(40)]
+    items += ["Compute 17 * 23 - 5", "A car takes 12 bags and 12 boxes to the town of the two brothers who own 12 of them"]
+    variant = items[-1].replace("12 bags", "13 bags").replace("12 boxes", "14 boxes")
+    texts = [" ".join([*prose(k, 40), *(items[i].upper() if k % 2 else items[i] for i in rng.sample(range(42), 2)), *prose(k + 99, 40)]) for k in range(60)]
+    texts += [f"{variant} {' '.join(prose(5, between))} {items[-1]}" for between in (0, 3, 60)] + [" ".join(prose(7, 20_000)) + " " + items[40]]
+
+    def plain(text):
+        return " " + " ".join(w.strip(".,") for w in text.lower().split()) + " "
+
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if plain(item) in plain(text)}
+    found = benchmark_leaks(documents(spark, [(k, t, "a") for k, t in enumerate(texts)]), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): r.changed for r in found.collect()}
+    assert len(want) > 100 and want <= set(found) and not any(found[pair] for pair in want)
+    assert len(set(found) - want) < 10
 
 
 def test_benchmark_items_in_other_case(spark):
@@ -198,6 +217,21 @@ def test_lines_of_many_sites(spark):
     assert found[5].text == "own 5\n" and found[50].text is None and len(found) == 13
 
 
+def test_shared_lines_equal_exact_counts(spark):
+    rng = random.Random(9)
+    lines = ["", " ", "\t", *[f"line {k}" for k in range(40)]]
+    rows = [(k, rng.choice(["\n", "\r\n"]).join(rng.choices(lines, range(43, 0, -1), k=6)), f"s{rng.randrange(12)}") for k in range(150)]
+    rows += [(900, "once more " * 30_000 + "\nline 0", "s1"), rows[0], rows[0]]
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    shared = {line for line, found in sites.items() if line and len(found) >= 8}
+    want = [(i, sum(line.strip() in shared for line in t.split("\n")), "\n".join(line for line in t.split("\n") if line.strip() not in shared)) for i, t, _ in rows]
+    assert 5 < len(shared) < 40
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in remove_shared_lines(documents(spark, rows)).collect()) == sorted(want)
+
+
 def test_mixing_loses_nothing_and_keeps_to_its_limits(spark):
     rows = [(k, "four " * 40, "big" if k % 10 else "small" if k % 20 else None) for k in range(400)]
     mixed = mix_sources(documents(spark, rows)).groupBy("source").count().collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from rollcall.llm.main_text import extract_main_text, main_text
@@ -45,3 +47,30 @@ def test_rows_keep_their_keys(spark):
     found = sorted((r.page_id or 0, r.n_chars, r.text) for r in extract_main_text(pages).collect())
     assert found == [(0, 0, ""), (1, 0, ""), (1, len(WANTED), WANTED)]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+STORY = ("The old mill on the river has been closed for as long as anybody in the village can remember, but it is not empty. "
+         "In the summer the swallows come back to it, and with them the children who are not afraid of the dark.")
+RUSSIAN = "Старая мельница на реке закрыта так давно, что никто в деревне уже не помнит её открытой, но она совсем не пуста, и летом туда возвращаются ласточки."
+CHINESE = "河边的老磨坊已经关闭了很久，村里没有人记得它开门的样子，但它并不是空的。夏天燕子会回来，不怕黑的孩子们也会跟着它们一起回到这里，在石头之间玩耍直到天黑，然后才慢慢走回家去吃晚饭。"
+MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<form id=aspnetForm><div>{MENU}<p>{STORY}</p></div></form>", STORY),
+    *[(f"<div class='{name}'>{MENU}<p>{STORY}</p></div>", STORY) for name in ("no-sidebar", "has-sidebar", "paywall-content", "widget-free")],
+    (f"<div>{RUSSIAN}</div>", RUSSIAN),
+    (f"<div>{CHINESE}</div>{MENU}", CHINESE),
+    (f"<div title=don't><p>{STORY}</p></div>", STORY),
+    (f"<div title='a > b' lang=en><p>{STORY}</p></div>", STORY),
+    (f"<p>{STORY}</p><form><p>{STORY[:110]}</p></form>", STORY),
+])
+def test_articles_in_unusual_places(page, text):
+    assert main_text(f"<html><body>{page}</body></html>") == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<div>", "<b><div></b>", "</b>", "<p class=", "<!-", "<", "<a b=\"'", "<form><p>a", "</"])
+def test_a_megabyte_of_broken_markup_takes_seconds(piece):
+    started = time.process_time()
+    main_text(f"<p>{STORY}</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 30
