@@ -36,7 +36,7 @@ ACCOUNT_CUES = ("iban", "account", "konto", "compte", "cuenta")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "api-key", "access_key")
 SCHEMES = ("http://", "https://", "ftp://")
 USER_IN_URL = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-IBAN = re.compile(r"[\s:=#\"']{0,5}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
+IBAN = re.compile(r"[\s:=#\"']{0,5}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?)")
 ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|id))?\s{0,3}[:=#]\s{0,3}([0-9][0-9-]{4,32}[0-9])(?![0-9])", re.IGNORECASE)
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/=.-]{8,})")
 
@@ -55,11 +55,24 @@ def is_iban(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def iban_end(item: re.Match) -> int:
+    """Where the longest valid account number at the start of a match ends, since words may follow it; 0 without one."""
+    ends = [item.end(1), *(item.start(1) + gap.start() for gap in reversed(list(re.finditer(" ", item[1]))))]
+    return next((end for end in ends if not item.string[end : end + 1].isalnum() and is_iban(item.string[item.start(1) : end])), 0)
+
+
+def spellings(cue: str) -> set[str]:
+    """A cue in lower and upper case, with a capital, and with its parts written together."""
+    first, *others = re.split("[_-]", cue)
+    joined = first + "".join(map(str.capitalize, others))
+    return {cue, cue.upper(), cue.capitalize(), joined, joined[0].upper() + joined[1:]}
+
+
 def anchor_automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for kind, texts in {"@": "@", "+": "+", "0": "0123456789", "url": SCHEMES, "account": ACCOUNT_CUES, "secret": SECRET_CUES}.items():
         for text in texts:
-            for form in {text, text.upper(), text.capitalize()}:
+            for form in spellings(text):
                 found.add_word(form, (kind, len(form)))
     found.make_automaton()
     return found
@@ -102,7 +115,11 @@ def find_items(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
             if at >= behind["address"] and (item := USER_IN_URL.match(text, last + 1)):
                 add("address", at, item.end(), True)
         elif anchor == "account":
-            if at >= behind["account"] and ((item := IBAN.match(text, last + 1)) and is_iban(item[1]) or (item := ACCOUNT.match(text, last + 1))):
+            if at < behind["account"]:
+                continue
+            if (item := IBAN.match(text, last + 1)) and (end := iban_end(item)):
+                add("account", item.start(1), end, True)
+            elif item := ACCOUNT.match(text, last + 1):
                 add("account", item.start(1), item.end(1), True)
         elif at >= behind["secret"] and (item := SECRET.match(text, last + 1)):
             add("secret", item.start(1), item.end(1), any(c.isdigit() for c in item[1]))

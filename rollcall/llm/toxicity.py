@@ -28,6 +28,7 @@ LEAST_DEVIATION = 5  # standard errors by which a word's shares of toxic and oth
 ROUNDS = 150
 SHRINK = 1e-5  # pull of the weights towards zero
 TOXIC_FROM = 0.7
+LEAST_CHANCE = 0.1  # sentences less likely to offend say nothing, so that no number of them makes a long text toxic
 PUNCTUATION = b".,;:!?()[]{}<>\"'|*%&$#"
 
 
@@ -195,7 +196,8 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             scores = np.bincount(told, model[by], len(document)) + model[-1]
             quiet = log_harmless(model[-1])
             # A sentence counts by what its words add to the chance that every document has.
-            chance = -np.expm1(quiet + np.bincount(document, np.minimum(0, log_harmless(scores) - quiet), batch.num_rows))
+            added = np.where(scores >= np.log(LEAST_CHANCE / (1 - LEAST_CHANCE)), np.minimum(0, log_harmless(scores) - quiet), 0)
+            chance = -np.expm1(quiet + np.bincount(document, added, batch.num_rows))
             worst: list[str | None] = [None] * batch.num_rows
             begins = np.searchsorted(document, np.arange(batch.num_rows + 1))
             first_word = np.concatenate([[0], np.cumsum([len(w) for w in words])])

@@ -147,6 +147,17 @@ def test_token_files_round_trip(spark, scratch):
     assert [sum(s.ids(5) is not None for s in held), sum(s.ids(77) is not None for s in held)] == [1, 0]
 
 
+def test_account_numbers_and_keys_in_running_text():
+    # Made-up and published example numbers, all valid by their check digits.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    for iban in ibans:
+        for text in (f"IBAN: {iban} from my bank", f"iban {iban}", f"IBAN={iban.replace(' ', '')}, thanks", f"Iban: {iban} a b c"):
+            (kind, start, end), = [i for i in find_items(text, anchor_automaton()) if i[0] == "account"]
+            assert text[start:end].replace(" ", "") == iban.replace(" ", "")
+    text = "const apiKey = 'made-up-4711-value'; ApiKey: made0up1value2"
+    assert [text[a:b] for kind, a, b in find_items(text, anchor_automaton()) if kind == "secret"] == ["made-up-4711-value", "made0up1value2"]
+
+
 def test_benchmark_items_with_other_numbers(spark):
     item = "A train covers 120 km in 2 hours and then another 60 km so how far does it travel altogether before it stops"
     other = item.replace("120", "300").replace("2 hours", "5 hours").replace("60", "45")
@@ -252,9 +263,11 @@ def test_toxicity_on_held_out_documents(spark):
     rows = [(k, text(k % 4 == 0), "a") for k in range(600)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
     long = "w1 w2 w3. " * 100_000
-    docs = documents(spark, [*rows, (900, None, "a"), (901, "", "a"), (902, long, "a"), (903, f"{long} you foowit w1.", "a")])
+    docs = documents(spark, [*rows, (900, None, "a"), (901, "", "a"), (902, long, "a"), (903, f"{long} you foowit w1.", "a"),
+                             (904, " ".join(t for k, t, _ in rows if k % 4) * 5, "a")])
     scored = {r.doc_id: r for r in score_toxicity(docs, train_on_labels(docs, labels)).collect()}
     right = sum((scored[k].toxicity >= 0.7) == (k % 4 == 0) for k in range(300, 600))
+    assert scored[904].toxicity < 0.1  # 450 clean documents in one, five times over
     assert right >= 294 and scored[900].toxicity < 0.1 and scored[901].toxicity < 0.1
     assert "wit" in scored[304].toxic_sentence
     assert scored[902].toxicity < 0.1 and scored[903].toxicity >= 0.7 and "foowit" in scored[903].toxic_sentence
