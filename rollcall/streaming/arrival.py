@@ -11,6 +11,8 @@ Sinks, all written so that a batch replayed after a failure rewrites what it wro
 - ``outcomes``: one row per file, partitioned by ``batch_id`` with dynamic partition overwrite;
 - ``staged`` and ``report``: partitioned by ``run_id`` with dynamic partition overwrite, so a
   later upload of a run replaces the run's earlier rows and every other run stays;
+- ``progress``: events that tell how far each run of a batch got, appended meanwhile. ``latest_progress`` follows them; a replayed
+  batch repeats them under the same sequence numbers;
 - ``versions``: which upload each run holds, partitioned by ``batch_id``. An older upload that arrives late
   gets its outcome, but does not replace the rows of a newer one.
 
@@ -33,6 +35,7 @@ from rollcall.plans.reconcile import DEFAULT_AS_OF
 from rollcall.plans.uploads import reconcile_upload_frames
 from rollcall.session import materialize, scratch_path, scratch_scope
 from rollcall.sinks import store
+from rollcall.sinks.progress import LOADED, READ, STEPS, RunProgress
 from rollcall.sources.tables import read_table, stream_table, table_path
 from rollcall.sources.uploads import MAX_UPLOAD_BYTES
 
@@ -99,6 +102,11 @@ VERSIONS = T.StructType([
 ])
 
 
+# Sequence numbers that one micro-batch may use.
+EVENTS_PER_BATCH = 100
+MSG_UNREADABLE = "No se pudo leer o cargar el archivo"
+
+
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -120,16 +128,23 @@ def reconcile_batch(directory_path: str, out_dir: str, as_of=None):
             versions = spark.read.schema(VERSIONS).parquet(f"{out_dir}/versions")
             before = versions.where(F.col("batch_id") == batch_id).select("loaded_at").first()
             clock = as_of or (before[0] if before else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            log = RunProgress(f"{out_dir}/progress", before=batch_id * EVENTS_PER_BATCH)
+            runs = materialize(batch.select("run_id").distinct(), "runs")
+            log.reach(runs, READ - 1)
             frames = reconcile_upload_frames(batch, identities, clock)
             held = versions.where(F.col("batch_id") < batch_id).groupBy("run_id").agg(F.max("uploaded_at").alias("held"))
             winners = frames["winners"].join(held, "run_id", "left")
             winners = materialize(winners.withColumn("late", F.coalesce(F.col("held") > F.col("uploaded_at"), F.lit(False))), "winners")
             late = winners.where("late").select("run_id")
+            log.reach(runs, READ)
+            log.fail(runs.join(winners, "run_id", "left_anti"), MSG_UNREADABLE)
             _write_batch(winners.where("not late").select("run_id", "uploaded_at", as_timestamp(clock).alias("loaded_at")),
                          batch_id, f"{out_dir}/versions")
             _write_batch(frames["outcomes"], batch_id, f"{out_dir}/outcomes")
             store.write_runs(frames["staged"].join(late, "run_id", "left_anti"), f"{out_dir}/staged")
+            log.reach(winners.select("run_id"), LOADED)
             store.write_report(frames["report"].join(late, "run_id", "left_anti"), f"{out_dir}/report")
+            log.reach(winners.select("run_id"), len(STEPS))
 
     return run
 

@@ -97,3 +97,23 @@ def test_an_empty_run_id_survives_storing(spark, scratch):
     assert [r.run_id for r in store.read_report(spark, scratch + "/report").where("run_id = ''").collect()] == [""]
     store.clear_runs(rows.select("run_id"), scratch + "/report", REPORT)
     assert store.read_report(spark, scratch + "/report").count() == 0
+
+
+def test_progress_of_every_run_ends(spark, odd_dir, scratch):
+    from rollcall.operators.progress import latest_progress
+    from rollcall.sinks.progress import CHECKED, READ, STEPS
+
+    folder = os.path.join(scratch, "progress")
+    events = stored.record_run_progress(spark, odd_dir, progress_dir=folder).collect()
+    runs = {r[0] for r in read_table(spark, odd_dir, "roster_entries").select("run_id").distinct().collect()}
+    filled = {r[0] for r in reconcile_jobs.reconcile_staged(spark, odd_dir).select("run_id").distinct().collect()}
+    accepted = {r[0] for r in stored.stage_accepted_runs(spark, odd_dir).select("run_id").distinct().collect()}
+    assert {e.run_id for e in events} == runs
+    for run in runs:
+        own = sorted((e for e in events if e.run_id == run), key=lambda e: e.seq)
+        steps = [s[:2] for s in STEPS]
+        want = steps if run in filled & accepted else [*steps[: CHECKED if run in filled else READ], ("Error", 0)]
+        assert [(e.stage, e.percent) for e in own] == want and [e.seq for e in own] == list(range(1, len(want) + 1))
+        assert all(e.message for e in own) and [e.emitted_at for e in own] == sorted(e.emitted_at for e in own)
+    latest = latest_progress(read_table(spark, scratch, "progress")).collect()
+    assert {r.stage for r in latest} == {"Completado", "Error"}
