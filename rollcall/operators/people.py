@@ -1,4 +1,5 @@
-"""People behind directory records and roster accounts: which records are one person, whom an unmatched account names, who reviews it."""
+"""People behind directory records and roster accounts: which records are one person, whom an unmatched account names, who reviews it,
+what a manager's organisation may access, and which accounts outlive their holders."""
 
 from __future__ import annotations
 
@@ -9,10 +10,13 @@ from rollcall.functions.text import ENABLED, utrim
 from rollcall.operators.components import connected_components
 from rollcall.operators.directory import manager_links
 from rollcall.operators.match import as_timestamp, match_setting, salted_inner_join
+from rollcall.operators.ordering import number_in_order
 from rollcall.session import materialize
 
 # What an unmatched account may name of a person, in the order in which it is reported.
 NAME_FORMS = ["full_name", "upn", "mailbox"]
+# Columns of a directory record that tell who it is about.
+PERSONAL_COLUMNS = ["email", "login", "upn", "full_name"]
 
 
 def unify_people(current: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -38,6 +42,24 @@ def unify_people(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return people.join(people.groupBy("person_id").agg(F.count("*").alias("records")), "person_id").select("source", "id", "person_id", "records")
 
 
+def ids_of_people(current: DataFrame, legacy: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All record ids (id) of the people who have a record with an id of ``wanted``. Records that share an id are one person."""
+    people = unify_people(current, legacy)
+    persons = people.join(wanted.select("id"), "id", "left_semi").select("person_id").distinct()
+    return people.join(persons, "person_id", "left_semi").select("id").distinct()
+
+
+def values_of_nobody_else(current: DataFrame, legacy: DataFrame, ids: DataFrame) -> DataFrame:
+    """Personal values (value) that only records with an id of ``ids`` hold, in lower case without outer white space.
+
+    A value that anybody else holds in any of the personal columns, such as a team mailbox or a common name, is left out.
+    """
+    records = current.select("id", *PERSONAL_COLUMNS).unionByName(legacy.select("id", *PERSONAL_COLUMNS))
+    own = records.join(ids.withColumn("own", F.lit(True)), "id", "left")
+    held = own.select("own", F.explode(F.array(*[F.lower(utrim(c)) for c in PERSONAL_COLUMNS])).alias("value")).where("value != ''")
+    return held.groupBy("value").agg(F.bool_and(F.coalesce("own", F.lit(False))).alias("own")).where("own").select("value")
+
+
 def name_index(directory: DataFrame) -> DataFrame:
     """What people are called: one row per person (candidate_id) and lower-case name, with a flag for each form that it has."""
     mailbox = F.when(F.col("email").contains("@"), F.substring_index("email", "@", 1))
@@ -96,3 +118,84 @@ def assign_reviewers(report: DataFrame, directory: DataFrame, as_of) -> DataFram
     emails = directory.select(F.col("id").alias("reviewer_id"), F.col("email").alias("reviewer_email"))
     return (accounts.join(reviewers.join(emails, "reviewer_id"), "directory_id", "left")
             .select("username", "directory_id", "runs", "reviewer_id", "reviewer_email"))
+
+
+def rows_in_loops(links: DataFrame) -> DataFrame:
+    """The ids of ``links`` (id, holder) that lead back to themselves.
+
+    Whoever can be reached by ever longer walks is in a loop. Each round doubles the length of all walks; once a round reaches as many
+    people as the one before, only loops are left.
+    """
+    walks = links.where("holder is not null").select("id", F.col("holder").alias("target"))
+    reached = None
+    while reached != (now := walks.select("target").distinct().count()) and now:
+        reached = now
+        walks = materialize(walks.join(walks.select(F.col("id").alias("target"), F.col("target").alias("next")), "target")
+                            .select("id", F.col("next").alias("target")), "manager-walks")
+    return walks.select(F.col("target").alias("id")).distinct()
+
+
+def totals_below(directory: DataFrame, own: DataFrame) -> DataFrame:
+    """Sum the columns of ``own`` (id and counts, one row per person) over everybody below each person, at any distance.
+
+    Everybody in a loop is below all others in it, and nobody is below themselves. People without anybody below get zeros.
+
+    Each person starts with their own counts and their manager. In each round everybody hands what they hold to the person they point
+    at and then points where that person points, so the distance covered doubles. No pairs of people are listed, and what a manager
+    of very many people receives is summed before the shuffle. Loops are cut first; their members share one total in the end.
+    """
+    counts = [c for c in own.columns if c != "id"]
+    links = manager_links(directory).select("id", F.when(~F.coalesce("top", F.lit(False)), F.col("holder")).alias("holder"))
+    links = materialize(links, "managers")
+    looped = materialize(rows_in_loops(links), "manager-loops")
+    ring = connected_components(links.join(looped, "id", "left_semi").select(F.col("id").alias("a"), F.col("holder").alias("b")))
+    ring = materialize(looped.join(ring, "id", "left").select("id", F.coalesce("component", "id").alias("loop")), "manager-loops")
+
+    up = links.join(ring, "id", "left").select("id", F.when(F.col("loop").isNull(), F.col("holder")).alias("target"))
+    held = materialize(own.join(up, "id"), "totals")
+    while not (open_rows := held.where("target is not null")).isEmpty():
+        handed = open_rows.groupBy(F.col("target").alias("id")).agg(*[F.sum(c).alias(f"more_{c}") for c in counts])
+        jumps = open_rows.select(F.col("id").alias("target"), F.col("target").alias("next"))
+        held = held.join(handed, "id", "left").join(jumps, "target", "left").select(
+            "id", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in counts], F.col("next").alias("target"))
+        held = materialize(held, "totals")
+
+    held = held.drop("target").join(ring, "id", "left")
+    shared = held.where("loop is not null").groupBy("loop").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
+    mine = own.select("id", *[F.col(c).alias(f"own_{c}") for c in counts])
+    return held.join(shared, "loop", "left").join(mine, "id").select(
+        "id", *[(F.coalesce(f"all_{c}", c) - F.col(f"own_{c}")).alias(c) for c in counts])
+
+
+def access_by_manager(report: DataFrame, directory: DataFrame, as_of) -> DataFrame:
+    """Per manager: people, leavers, accounts and leaver_accounts in the whole organisation below.
+
+    Accounts are the distinct pairs of username and person that are enabled in any run. Leavers left at or before ``as_of``.
+    """
+    accounts = report.where(F.col("status") == ENABLED).select("username", "directory_id").distinct()
+    accounts = accounts.groupBy(F.col("directory_id").alias("id")).agg(F.count("*").alias("accounts"))
+    gone = F.coalesce(F.col("terminated_at") <= as_timestamp(as_of), F.lit(False)).cast("long")
+    held = F.coalesce("accounts", F.lit(0))
+    own = directory.select("id", "terminated_at").join(accounts, "id", "left").select(
+        "id", F.lit(1).cast("long").alias("people"), gone.alias("leavers"), held.alias("accounts"), (held * gone).alias("leaver_accounts"))
+    return totals_below(directory, materialize(own, "access")).where("people > 0")
+
+
+def leaver_accounts(entries: DataFrame, clean: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Accounts (source_file, username) that a roster file still listed when all their holders had left.
+
+    ``entries`` is the staged roster, ``clean`` its cleaned rows, and ``pairs`` those with the directory people they match. The runs of
+    a file are in order of their first load. Returns left_at (when the last holder left), runs_after (runs from then on that list the
+    account), last_listed_at, and closed_at: the time of the file's next run after the last listing, null while there is none.
+    """
+    account = ["source_file", "username"]
+    holders = pairs.where("directory_id is not null").groupBy(*account).agg(
+        F.max("matched_terminated_at").alias("left_at"), F.bool_or(F.col("matched_terminated_at").isNull()).alias("employed"))
+    times = entries.groupBy("source_file", "run_id").agg(F.min("loaded_at").alias("time"))
+    runs = materialize(number_in_order(times, ["source_file"], ["time", "run_id"], name="number"), "file-runs")
+    listed = clean.select("run_id", *account).join(holders.where("not employed"), account).join(runs, ["source_file", "run_id"])
+    late = listed.where("time >= left_at").groupBy(*account, "left_at").agg(
+        F.count("*").alias("runs_after"), F.max(F.struct("number", "time")).alias("last"))
+    following = runs.select("source_file", (F.col("number") - 1).alias("number"), F.col("time").alias("closed_at"))
+    return late.withColumn("number", F.col("last.number")).join(following, ["source_file", "number"], "left").select(
+        *account, "left_at", "runs_after", F.col("last.time").alias("last_listed_at"), "closed_at")

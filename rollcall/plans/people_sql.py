@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``people`` and ``stored``: plain joins and walks, without their shortcuts."""
 
+from rollcall.plans.directory_sql import LEGACY_CONFORMED
 from rollcall.plans.reconcile_sql import AS_OF, REPORT_CTES, trim_ws, with_report
 
 # All ids that an id reaches over shared ids, logins, or emails with full names.
@@ -66,3 +67,54 @@ now AS (SELECT DISTINCT run_id, username FROM report WHERE status = 'Habilitado'
 SELECT run_id, username, email, CASE WHEN n.run_id IS NULL THEN 'lost' ELSE 'gained' END AS change
 FROM clean LEFT JOIN was w USING (run_id, username) LEFT JOIN now n USING (run_id, username) WHERE (w.run_id IS NULL) <> (n.run_id IS NULL)
 """)
+
+# Everybody above each person, one step at a time; UNION drops places seen before, which ends loops.
+ACCESS_BY_MANAGER = f"""
+WITH RECURSIVE {REPORT_CTES}
+, holders AS (SELECT position_code AS code, min(id) AS holder FROM identities WHERE position_code IS NOT NULL GROUP BY 1),
+steps AS (SELECT i.id, CASE WHEN manager_code <> 0 AND manager_code IS DISTINCT FROM position_code THEN holder END AS up,
+                 coalesce(terminated_at <= {AS_OF}, false) AS gone
+          FROM identities i LEFT JOIN holders h ON h.code = i.manager_code),
+above AS (SELECT id AS member, up AS id FROM steps WHERE up IS NOT NULL
+          UNION SELECT a.member, s.up FROM above a JOIN steps s ON s.id = a.id WHERE s.up IS NOT NULL),
+held AS (SELECT directory_id, count(DISTINCT username) AS n FROM report WHERE status = 'Habilitado' GROUP BY 1)
+SELECT a.id, count(*) AS people, count(*) FILTER (gone) AS leavers, CAST(coalesce(sum(n), 0) AS BIGINT) AS accounts,
+       CAST(coalesce(sum(n) FILTER (gone), 0) AS BIGINT) AS leaver_accounts
+FROM above a JOIN steps s ON s.id = a.member LEFT JOIN held ON directory_id = a.member WHERE a.id <> a.member GROUP BY a.id
+"""
+
+TRACK_LEAVER_ACCOUNTS = with_report("""
+, times AS (SELECT source_file, run_id, min(loaded_at) AS began FROM roster_entries GROUP BY ALL),
+file_runs AS (SELECT *, lead(began) OVER (PARTITION BY source_file ORDER BY began, run_id) AS next_at FROM times),
+holders AS (SELECT source_file, username, max(matched_terminated_at) AS left_at FROM pairs WHERE directory_id IS NOT NULL
+            GROUP BY ALL HAVING count(*) = count(matched_terminated_at)),
+late AS (SELECT c.source_file, c.username, left_at, began, next_at, count(*) OVER w AS runs_after,
+                row_number() OVER (w ORDER BY began DESC, c.run_id DESC) AS back
+         FROM clean c JOIN holders h USING (source_file, username) JOIN file_runs r ON r.source_file = c.source_file AND r.run_id = c.run_id
+         WHERE began >= left_at WINDOW w AS (PARTITION BY c.source_file, c.username))
+SELECT source_file, username, left_at, runs_after, began AS last_listed_at, next_at AS closed_at FROM late WHERE back = 1
+""")
+
+# Versions stated from both snapshots at once: equal people have one, all others one per snapshot that holds them.
+KEEP_DIRECTORY_HISTORY = f"""
+WITH first AS ({LEGACY_CONFORMED}),
+second AS (SELECT id, email, login, upn, full_name, first_name, last_name, national_id, job_title, hired_at, terminated_at, position_code, unit_code,
+                  manager_code, legacy_user_code, legacy_manager_code, status_code, cloud_status, is_admin, is_unit, must_log_time, cloud_object_id
+           FROM identities),
+same AS (SELECT * FROM first INTERSECT SELECT * FROM second),
+loads AS (SELECT TIMESTAMP '2025-01-06 00:00:00' AS t1, {AS_OF} AS t2)
+SELECT same.*, t1 AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to FROM same, loads
+UNION ALL SELECT f.*, t1, t2 FROM first f, loads WHERE id NOT IN (SELECT id FROM same)
+UNION ALL SELECT s.*, t2, NULL FROM second s, loads WHERE id NOT IN (SELECT id FROM same)
+"""
+
+ERASE_PEOPLE = f"""
+WITH unified AS ({UNIFY_PEOPLE}),
+erased AS (SELECT DISTINCT id FROM unified WHERE person_id IN (
+  SELECT person_id FROM unified WHERE id IN (SELECT id FROM identities WHERE terminated_at <= TIMESTAMP '2024-04-06 00:00:00'))),
+records AS (SELECT id, email, login, upn, full_name FROM identities UNION ALL SELECT id, email, login, upn, full_name FROM legacy_identities),
+held AS (SELECT id, lower({trim_ws('v')}) AS v FROM (SELECT id, unnest([email, login, upn, full_name]) AS v FROM records)),
+own AS (SELECT v FROM held WHERE v <> '' GROUP BY v HAVING bool_and(id IN (SELECT id FROM erased)))
+SELECT * FROM roster_entries
+WHERE coalesce(lower({trim_ws('username')}), '') NOT IN (SELECT v FROM own) AND coalesce(lower({trim_ws('email')}), '') NOT IN (SELECT v FROM own)
+"""

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schemas import TABLES
+from rollcall.session import path_exists
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` in ``data_dir``: ``<name>.parquet`` if present, else ``<name>``."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``, on any file system: ``<name>.parquet`` if present, else ``<name>``."""
     base = data_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, path: str, name: str | None = None,

@@ -177,6 +177,6 @@ def reconcile_on_arrival(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or scratch_path(spark, "arrival")
     checkpoint = checkpoint or scratch_path(spark, "arrival-checkpoint")
-    uploads = stream_table(spark, table_path(data_dir, "uploads"), "uploads", max_files_per_trigger)
+    uploads = stream_table(spark, table_path(spark, data_dir, "uploads"), "uploads", max_files_per_trigger)
     start_reconcile_stream(uploads, data_dir, out_dir, checkpoint, as_of).awaitTermination()
     return spark.read.schema(OUTCOMES).parquet(f"{out_dir.rstrip('/')}/outcomes")

@@ -48,5 +48,5 @@ def latest_progress(spark: SparkSession, data_dir: str, result_path: str | None
     """Latest progress event per run, computed by the streaming job over the progress table."""
     result_path = result_path or scratch_path(spark, "latest-progress")
     checkpoint = checkpoint or scratch_path(spark, "latest-progress-checkpoint")
-    run_latest_progress(spark, table_path(data_dir, "progress_events"), result_path, checkpoint)
+    run_latest_progress(spark, table_path(spark, data_dir, "progress_events"), result_path, checkpoint)
     return spark.read.parquet(result_path)

@@ -33,6 +33,8 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if isinstance(v, bytearray):
+        return bytes(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

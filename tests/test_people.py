@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.components import connected_components
 from rollcall.operators.match import label_pairs, match_any_key, match_setting, recheck_accounts
-from rollcall.operators.people import employed_managers, suggest_people, unify_people
+from rollcall.operators.people import employed_managers, leaver_accounts, suggest_people, totals_below, unify_people
 
 RECORDS = "id long, login string, email string, full_name string"
 
@@ -87,6 +87,42 @@ def test_reviewers_equal_a_plain_walk(spark):
     assert reviewer(401) is None and reviewer(402) == reviewer(403) == 401
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_totals_of_organisations_equal_plain_walks(spark, seed):
+    rng = random.Random(seed)
+    managers = {k: k - 1 for k in range(1, 70)} | {k: 100 + (k - 99) % 5 for k in range(100, 105)}  # a long line, and a loop
+    managers |= {k: rng.choice([None, 0, 3, 102, 104, 999, *range(200, 300)]) for k in range(200, 300)}
+    managers |= {300: 301, 301: 300, 1: None}
+    people = [(k, k, m) for k, m in managers.items()]
+    own = {k: (1, rng.randrange(5)) for k in managers}
+    want = dict.fromkeys(managers, (0, 0))
+    for start in managers:
+        seen, at = {start}, managers[start]
+        while at in managers and at not in seen:
+            want[at] = tuple(a + b for a, b in zip(want[at], own[start], strict=True))
+            seen.add(at)
+            at = managers[at] if managers[at] != at else None
+    found = totals_below(spark.createDataFrame(people, "id long, position_code int, manager_code int"),
+                         spark.createDataFrame([(k, *v) for k, v in own.items()], "id long, people long, accounts long"))
+    assert {r.id: (r.people, r.accounts) for r in found.collect()} == want
+    assert want[300][0] >= 1 and want[100][0] >= 4
+
+
+def test_accounts_of_leavers_close_with_the_next_run_of_their_file(spark):
+    def day(n):
+        return dt.datetime(2025, 1, n)
+
+    runs = {"r1": 1, "r2": 3, "r3": 5, "r4": 5, "r5": 9}
+    listed = {"closed": ["r1", "r2", "r4"], "open": ["r1", "r5"], "gap": ["r2", "r5"], "gone before": ["r1"], "": ["r3"], "employed": ["r5"], "unknown": ["r5"]}
+    entries = spark.createDataFrame([("f", r, day(n + extra)) for r, n in runs.items() for extra in (0, 2)] + [("g", "r9", day(20))],
+                                    "source_file string, run_id string, loaded_at timestamp_ntz")
+    clean = spark.createDataFrame([("f", r, u) for u, own in listed.items() for r in own], "source_file string, run_id string, username string")
+    holders = [(u, 1, day(3)) for u in ("closed", "open", "gap", "gone before", "", "employed")] + [("employed", 2, None), ("closed", 3, day(2)), ("unknown", None, None)]
+    pairs = clean.join(spark.createDataFrame(holders, "username string, directory_id long, matched_terminated_at timestamp_ntz"), "username")
+    found = {r.username: (r.runs_after, r.last_listed_at, r.closed_at) for r in leaver_accounts(entries, clean, pairs).collect()}
+    assert found == {"closed": (2, day(5), day(9)), "open": (1, day(9), None), "gap": (2, day(9), None), "": (1, day(5), day(5))}
+
+
 def directory(spark, rng, n):
     rows = [(k, rng.choice([None, "", *"abcde"]), rng.choice([None, "", *"vwxyz"]), None, None) for k in range(n)]
     return spark.createDataFrame(rows, "id long, email string, login string, upn string, terminated_at timestamp_ntz")

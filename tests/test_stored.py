@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import reconcile as reconcile_jobs
 from rollcall.plans import stored
-from rollcall.schemas import REPORT, ROSTER_ENTRIES, RUN_OUTCOMES
-from rollcall.sinks import store
+from rollcall.schemas import IDENTITIES, REPORT, ROSTER_ENTRIES, RUN_OUTCOMES
+from rollcall.sinks import history, store
 from rollcall.sources.tables import read_table
 
 OTHER = "ffffffff-0000-0000-0000-000000000000"
@@ -117,3 +117,57 @@ def test_progress_of_every_run_ends(spark, odd_dir, scratch):
         assert all(e.message for e in own) and [e.emitted_at for e in own] == sorted(e.emitted_at for e in own)
     latest = latest_progress(read_table(spark, scratch, "progress")).collect()
     assert {r.stage for r in latest} == {"Completado", "Error"}
+
+
+def snapshot(spark, people):
+    """Directory rows that hold an id and an email."""
+    return spark.createDataFrame([tuple({"id": i, "email": e}.get(c) for c in IDENTITIES.names) for i, e in people.items()], IDENTITIES)
+
+
+def test_history_gives_the_directory_of_every_time(spark, scratch):
+    path = scratch + "/history"
+    loads = {"2025-01-01 00:00:00": {1: "a", 2: None, 3: "c"}, "2025-01-02 00:00:00.000001": {1: "a", 2: "b", 4: "d"}, "2025-01-03 00:00:00": {1: "A", 2: "b", 3: "c"}}
+
+    def held(at):
+        return {r.id: r.email for r in history.directory_at(spark, path, at).collect()}
+
+    for at, people in loads.items():
+        for wrong in ({9: "x"}, people, people):  # the first load at this time is repeated with other rows, then as it was
+            history.record_snapshot(snapshot(spark, wrong), path, at)
+            assert held(at) == wrong
+    before = bag(history.directory_history(spark, path))
+    history.record_snapshot(snapshot(spark, loads["2025-01-03 00:00:00"]), path, "2025-02-01")
+    assert bag(history.directory_history(spark, path)) == before and len(before) == 7
+    for at, people in loads.items():
+        assert held(at) == people
+    assert held("2024-12-31") == {} and held("2025-01-02") == loads["2025-01-01 00:00:00"]
+    with pytest.raises(ValueError):
+        history.record_snapshot(snapshot(spark, {}), path, "2025-01-15")
+    history.record_snapshot(snapshot(spark, {}), path, "2025-03-01")
+    assert held("2025-03-01") == {} and held("2025-02-28") == loads["2025-01-03 00:00:00"]
+
+
+def test_erasing_people_leaves_others_alone(spark, scratch):
+    # People, accounts and addresses are made up for this test.
+    people = {1: ("ana@x", "ana", "Ana Ruiz"), 2: ("team@x", "ANA ", "Ana R."), 3: ("team@x", "bo", "Bo Li"), 4: (None, "cy", "Ana Ruiz")}
+    rows = [tuple({"id": i, "email": e, "login": u, "full_name": n}.get(c) for c in IDENTITIES.names) for i, (e, u, n) in people.items()]
+    spark.createDataFrame(rows, IDENTITIES).write.parquet(scratch + "/identities")
+    read_table(spark, scratch.rstrip("/"), "identities").limit(0).selectExpr("id", "email", "login", "upn", "full_name", "hired_at hired_on").write.parquet(scratch + "/legacy_identities")
+    listed = [("r1", " Ana", None), ("r1", "bo", "team@x"), ("r1", "bo", "team@x"), ("r1", "x", "ANA@x"), ("r1", "Ana Ruiz", ""), ("r2", "cy", "cy@x"), ("r3", "ana r.", "z@x")]
+    entries = spark.createDataFrame(listed, "run_id string, username string, email string").selectExpr(
+        "run_id", "'f' source_file", "1 table_no", "monotonically_increasing_id() row_no", "username", "email", "cast(null as binary) content_hash",
+        "timestamp_ntz'2025-01-01' loaded_at")
+    entries.write.parquet(scratch + "/roster_entries")
+    staged_dir, report_dir = scratch + "/staged", scratch + "/report"
+    store.replace_runs(read_table(spark, scratch, "roster_entries"), staged_dir, ROSTER_ENTRIES)
+    reconcile_jobs.reconcile_staged(spark, scratch, report_dir=report_dir)
+    untouched = {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{scratch}/*/run_id=r2/*.parquet")}
+
+    assert stored.erase_people(spark, scratch, people=[99]).count() == len(listed)
+    for n in (1, 2):  # again with the same people and with the other id of the same person
+        left = stored.erase_people(spark, scratch, [n, n], staged_dir, report_dir, f"{scratch}/new{n}/identities", f"{scratch}/new{n}/legacy_identities")
+        assert sorted((r.run_id, r.username, r.email) for r in left.collect()) == sorted([listed[1], listed[2], listed[4], listed[5]])
+        assert {r.id for r in read_table(spark, f"{scratch}/new{n}", "identities").collect()} == {3, 4}
+    report = store.read_report(spark, report_dir).collect()
+    assert {(r.username, r.directory_id) for r in report} == {("bo", 3), ("Ana Ruiz", None), ("cy", 4)}
+    assert untouched and all(os.stat(path).st_mtime_ns == at for path, at in untouched.items())
