@@ -15,7 +15,10 @@ import pytest
 from rollcall.llm import near_duplicates as near
 from rollcall.llm import repeated_passages as passages
 from rollcall.llm.benchmark_leaks import benchmark_leaks
+from rollcall.llm.conversations import repair_conversations
 from rollcall.llm.encoding import TextEncoder
+from rollcall.llm.licenses import scan_licenses
+from rollcall.llm.manifest import prove_rows
 from rollcall.llm.personal_data import BASE_KINDS, anchor_automaton, find_items, find_personal_data, passes_luhn
 from rollcall.llm.repeated_lines import remove_shared_lines
 from rollcall.llm.similar_vectors import similar_vectors
@@ -253,6 +256,58 @@ def test_mixing_loses_nothing_and_keeps_to_its_limits(spark):
     assert mix_sources(documents(spark, []).limit(0)).collect() == []
 
 
+def test_mixing_reaches_an_entropy(spark):
+    sizes = {"a": 300, "b": 60, "c": 12, None: 3}
+    docs = documents(spark, [(k, "four" * 5, s) for s, n in sizes.items() for k in range(n)])
+
+    def weights(exponent):
+        powers = {s: n**exponent for s, n in sizes.items()}
+        return {s: p / sum(powers.values()) for s, p in powers.items()}
+
+    for entropy in (0.9, 1.2):
+        fits = [x / 4096 for x in range(4097) if -sum(w * np.log(w) for w in weights(x / 4096).values()) >= entropy]
+        mixed = mix_sources(docs, entropy=entropy, most_repeats=1e9).groupBy("source", "mix_weight").count().collect()
+        used = sum(r["count"] for r in mixed)
+        for r in mixed:
+            assert r.mix_weight == pytest.approx(weights(max(fits))[r.source], rel=0.01)
+            assert r["count"] / used == pytest.approx(r.mix_weight, abs=1 / 300)
+    strict = {r.source: r.mix_weight for r in mix_sources(docs, entropy=1.3, most_repeats=2.0).select("source", "mix_weight").distinct().collect()}
+    assert (strict[None] / 3) / (strict["a"] / 300) == pytest.approx(2.0, rel=0.01)  # the limit on repeats holds against the entropy
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    from tokenizers import Tokenizer, models
+
+    Tokenizer(models.WordLevel({"[UNK]": 0, "[END]": 1}, unk_token="[UNK]")).save(f"{scratch}/words.json")
+    none = documents(spark, []).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    repair = repair_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))
+    for found in (
+            find_personal_data(none), benchmark_leaks(none, spark.createDataFrame([(1, "What is it?")], "item_id long, text string")),
+            benchmark_leaks(documents(spark, [(1, "What is it?", "a")]), spark.createDataFrame([], "item_id long, text string")),
+            score_toxicity(none, train_on_labels(none, labels)), near.near_duplicates(none), remove_shared_lines(none),
+            similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")),
+            read_token_files(write_token_files(none, f"{scratch}/files", f"{scratch}/words.json"), f"{scratch}/files"),
+            passages.remove_repeated_passages(none), prove_rows(none, ["doc_id", "text"]), repair.reports, repair.turns, scan_licenses(none)):
+        assert found.collect() == []
+
+
+def test_very_long_texts(spark):
+    """One document of eight million characters stands beside short ones; what it holds at its end is found."""
+    size = 1_200_000
+    filler = " ".join(prose(1, size, 50_000))
+    shared = " ".join(f"s{k}" for k in range(60))
+    item = "Which river runs through the old town of the twelve bridges"
+    docs = documents(spark, [(1, shared, "a"), (2, f"{filler} {shared} {item}, says ana@x.test under the MIT License.", "a"), (3, "x", "a")])
+    spans = {r.doc_id: r.n_email for r in find_personal_data(docs).select("doc_id", "n_email").collect()}
+    assert spans == {1: 0, 2: 1, 3: 0}
+    assert [r.doc_id for r in benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()] == [2]
+    kept = {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(docs).select("doc_id", "n_removed").collect()}
+    assert kept == {1: 0, 2: 60, 3: 0}
+    licences = {r.doc_id: (r.n_words, r.first_word, r.labels) for r in scan_licenses(docs).collect()}
+    assert licences[2] == (size + 60 + 11 + 8, size + 60 + 11 + 6, "mit")
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
 
