@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import ENABLED, INACTIVE, email_domain, percent_one_decimal
 from rollcall.operators.match import as_timestamp, match_setting, salted_inner_join
 from rollcall.operators.ordering import number_in_order
+from rollcall.session import materialize
 
 # Defaults of the results screen.
 DEFAULT_PAGE = 1
@@ -207,11 +208,11 @@ def account_history(clean: DataFrame, report: DataFrame) -> DataFrame:
 def case_only_misses(report: DataFrame, directory: DataFrame) -> DataFrame:
     """Unmatched report rows and the directory people they would match ignoring letter case.
 
-    The OR of the two case-folded keys is again split into disjoint equi-joins, with hot keys
-    salted as in the match.
+    The OR of the two case-folded keys is split into disjoint equi-joins, with hot keys salted as
+    in the match. Both read the unmatched rows, which are stored so that the match runs once.
     """
-    miss = (report.where(F.col("directory_id").isNull())
-            .select("run_id", "username", F.lower("email").alias("le"), F.lower("username").alias("lu")))
+    miss = materialize(report.where(F.col("directory_id").isNull())
+                       .select("run_id", "username", F.lower("email").alias("le"), F.lower("username").alias("lu")), "unmatched-rows")
     d = directory.select(F.col("id").alias("candidate_id"), F.lower("email").alias("de"), F.lower("login").alias("dl"))
     both = F.coalesce(F.col("lu") == F.col("dl"), F.lit(False))
     hot_key_rows, salts = match_setting(report)

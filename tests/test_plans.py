@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import readers
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import match_any_key
+from rollcall.operators.report import case_only_misses
 from rollcall.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsIn", "PythonUDF")
@@ -36,3 +37,19 @@ def test_run_filter_reaches_the_scan(spark, sf001):
     df = clean_staged(entries.where(F.col("run_id") == F.lit("X")))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,X)]" in plan, plan
+
+
+def test_match_reads_the_roster_once(spark, scratch):
+    spark.createDataFrame([("r", "a", "a@x.test")], "run_id string, username string, email string").write.parquet(f"{scratch}/roster")
+    directory = spark.createDataFrame([(1, "a@x.test", "a", None, None)], "id bigint, email string, login string, upn string, terminated_at timestamp_ntz")
+    plan = _plan(match_any_key(spark.read.parquet(f"{scratch}/roster"), directory))
+    assert plan.count("FileScan parquet") == 1, plan
+
+
+def test_misses_ignoring_case_are_found_from_stored_rows(spark, scratch):
+    columns = "run_id string, username string, email string, directory_id bigint"
+    spark.createDataFrame([("r", "Ana", "x@x.test", None), ("r", "bo", "b@x.test", 1)], columns).write.parquet(f"{scratch}/report")
+    directory = spark.createDataFrame([(7, None, "aNA")], "id bigint, email string, login string")
+    found = case_only_misses(spark.read.parquet(f"{scratch}/report"), directory)
+    assert f"{scratch}/report" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("r", "Ana", 7, "login")]
