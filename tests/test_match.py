@@ -7,6 +7,8 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import label_pairs, match_any_key
 from rollcall.operators.report import is_enabled
@@ -144,3 +146,12 @@ def test_session_settings_choose_the_hot_key_split(spark):
         spark.conf.unset("rollcall.match.hotKeyRows")
         spark.conf.unset("rollcall.match.salts")
     assert got == want
+
+
+def test_pairs_of_a_blank_email_come_from_several_tasks(spark):
+    # Made-up keys: many people and many accounts without an email.
+    directory = _directory(spark, [(i, "", f"d{i}", None) for i in range(1, 1202)])
+    roster = spark.createDataFrame([("r", f"u{n}", "") for n in range(40)], "run_id string, username string, email string").coalesce(1)
+    tasks = match_any_key(roster, directory).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 40 * 1201
+    assert len(tasks) > 1
