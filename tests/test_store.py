@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -11,7 +12,7 @@ from rollcall.operators.staging import retention_cutoff
 from rollcall.plans import directory as directory_jobs
 from rollcall.plans import reconcile as reconcile_jobs
 from rollcall.plans import staging as staging_jobs
-from rollcall.schemas import IDENTITIES
+from rollcall.schemas import IDENTITIES, REPORT
 from rollcall.sinks import store
 from rollcall.sources.tables import read_table
 
@@ -106,3 +107,11 @@ def test_an_empty_report_reads_back_empty(spark, scratch):
     report_dir = os.path.join(scratch, "empty-report")
     store.write_report(spark.createDataFrame([], store.REPORT), report_dir)
     assert store.read_report(spark, report_dir).count() == 0
+
+
+def test_cleared_runs_are_written_by_several_tasks(spark, scratch):
+    store.clear_runs(spark.createDataFrame([(f"r{n}",) for n in range(12)], "run_id string"), f"{scratch}/report", REPORT)
+    files = glob.glob(f"{scratch}/report/run_id=*/part-*.parquet")
+    assert len(files) == 12
+    assert len({os.path.basename(file)[:10] for file in files}) > 1
+    assert store.read_report(spark, f"{scratch}/report").isEmpty()
