@@ -141,7 +141,7 @@ def reconcile_batch(directory_path: str, out_dir: str, as_of=None):
             _write_batch(winners.where("not late").select("run_id", "uploaded_at", as_timestamp(clock).alias("loaded_at")),
                          batch_id, f"{out_dir}/versions")
             _write_batch(frames["outcomes"], batch_id, f"{out_dir}/outcomes")
-            store.write_runs(frames["staged"].join(late, "run_id", "left_anti"), f"{out_dir}/staged")
+            store.write_runs(store.by_run(frames["staged"].join(late, "run_id", "left_anti")), f"{out_dir}/staged")
             log.reach(winners.select("run_id"), LOADED)
             store.write_report(frames["report"].join(late, "run_id", "left_anti"), f"{out_dir}/report")
             log.reach(winners.select("run_id"), len(STEPS))
