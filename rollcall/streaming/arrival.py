@@ -11,6 +11,8 @@ Sinks, all written so that a batch replayed after a failure rewrites what it wro
 - ``outcomes``: one row per file, partitioned by ``batch_id`` with dynamic partition overwrite;
 - ``staged`` and ``report``: partitioned by ``run_id`` with dynamic partition overwrite, so a
   later upload of a run replaces the run's earlier rows and every other run stays;
+- ``shared_accounts`` and ``shared_people``: the report rows by keys that very many people share, such as the
+  blank email, as two tables to be joined. ``read_report`` gives them together with those in ``report``;
 - ``progress``: events that tell how far each run of a batch got, appended meanwhile. ``latest_progress`` follows them; a replayed
   batch repeats them under the same sequence numbers;
 - ``versions``: which upload each run holds, partitioned by ``batch_id``. An older upload that arrives late
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.operators.match import as_timestamp
+from rollcall.operators.match import as_timestamp, label_pairs, shared_pairs
 from rollcall.plans.reconcile import DEFAULT_AS_OF
 from rollcall.plans.uploads import reconcile_upload_frames
 from rollcall.session import materialize, scratch_path, scratch_scope
@@ -102,6 +104,17 @@ VERSIONS = T.StructType([
 ])
 
 
+# Roster rows whose key very many people share. The key also names the micro-batch, as the people are those of its directory.
+SHARED_ACCOUNTS = T.StructType([
+    T.StructField("run_id", T.StringType(), False), T.StructField("username", T.StringType()), T.StructField("email", T.StringType()),
+    T.StructField("kind", T.StringType(), False), T.StructField("key", T.StringType()), T.StructField("generated_at", T.TimestampNTZType()),
+])
+SHARED_PEOPLE = T.StructType([
+    T.StructField("shared_key", T.StringType()), T.StructField("directory_id", T.LongType()), T.StructField("matched_email", T.StringType()),
+    T.StructField("matched_upn", T.StringType()), T.StructField("matched_terminated_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
+])
+
+
 # Sequence numbers that one micro-batch may use.
 EVENTS_PER_BATCH = 100
 MSG_UNREADABLE = "No se pudo leer o cargar el archivo"
@@ -112,6 +125,26 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _write_report(frames: dict[str, DataFrame], kept: DataFrame, clock, batch_id: int, out_dir: str) -> None:
+    """Store the report rows of the runs in ``kept``, those of widely shared keys as accounts and people."""
+    of_batch = F.lit(f"{batch_id}:")
+    pairs, accounts = (frames[part].join(kept, "run_id", "left_semi") for part in ("pairs", "accounts"))
+    asked = accounts.select(F.col("key").alias("shared_key")).distinct()
+    people = frames["people"].join(asked, "shared_key", "left_semi").withColumn("shared_key", F.concat(of_batch, "shared_key"))
+    _write_batch(people, batch_id, f"{out_dir}/shared_people")
+    accounts = accounts.withColumns({"key": F.concat(of_batch, "key"), "generated_at": as_timestamp(clock)})
+    store.replace_runs(accounts, f"{out_dir}/shared_accounts", SHARED_ACCOUNTS, kept)
+    store.write_report(pairs, f"{out_dir}/report", kept)
+
+
+def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The whole report of the runs that have arrived, one row per pair."""
+    accounts = store.read_runs(spark, f"{out_dir}/shared_accounts", SHARED_ACCOUNTS)
+    people = spark.read.schema(SHARED_PEOPLE).parquet(f"{out_dir}/shared_people").drop("batch_id")
+    shared = shared_pairs(accounts, people)
+    return store.read_report(spark, f"{out_dir}/report").unionByName(label_pairs(shared, F.col("generated_at")))
+
+
 def reconcile_batch(directory_path: str, out_dir: str, as_of=None):
     """The ``foreachBatch`` function: reconcile one batch of uploads and write its sinks under ``out_dir``.
 
@@ -143,7 +176,7 @@ def reconcile_batch(directory_path: str, out_dir: str, as_of=None):
             _write_batch(frames["outcomes"], batch_id, f"{out_dir}/outcomes")
             store.write_runs(store.by_run(frames["staged"].join(late, "run_id", "left_anti")), f"{out_dir}/staged")
             log.reach(winners.select("run_id"), LOADED)
-            store.write_report(frames["report"].join(late, "run_id", "left_anti"), f"{out_dir}/report")
+            _write_report(frames, winners.where("not late").select("run_id"), clock, batch_id, out_dir)
             log.reach(winners.select("run_id"), len(STEPS))
 
     return run
@@ -153,7 +186,7 @@ def start_reconcile_stream(uploads: DataFrame, directory_path: str, out_dir: str
                            as_of=None, available_now: bool = True, interval: str = "10 seconds"):
     """Start the stream; returns the running query.
 
-    ``out_dir`` receives ``outcomes``, ``staged``, ``report`` and ``versions``. With ``available_now`` the
+    ``out_dir`` receives ``outcomes``, ``staged``, ``report`` and ``versions``; ``read_report`` reads the whole report. With ``available_now`` the
     query processes what is there and stops; otherwise it polls every ``interval``.
     """
     base = out_dir.rstrip("/")

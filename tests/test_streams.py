@@ -9,7 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import progress as prg
+from rollcall.operators.match import count_shared_pairs, match_any_key, match_in_parts, shared_pairs
 from rollcall.plans.uploads import reconcile_upload_frames
+from rollcall.schemas import IDENTITIES, UPLOADS
+from rollcall.sinks.workbook import workbook_bytes
 from rollcall.sources.tables import read_table
 from rollcall.streaming import arrival
 from rollcall.streaming import progress as progress_stream
@@ -157,3 +160,41 @@ def test_watched_folder_is_reconciled_end_to_end(spark, odd_dir, scratch):
     assert not outcomes["notas.txt"]["succeeded"]
     staged = spark.read.parquet(os.path.join(out_dir, "staged"))
     assert {r["username"] for r in staged.collect()} == {login, "zz-unknown"}
+
+
+def test_arrived_report_holds_the_pairs_of_widely_shared_keys_once(spark, scratch):
+    # Made-up people: forty without an email, and two of them also with the login of an account.
+    people = [(i, "", "eva" if i < 2 else f"p{i}") for i in range(40)] + [(40, "ana@x.test", "ana"), (41, "eva@x.test", "eva")]
+    directory = spark.createDataFrame(people, "id long, email string, login string")
+    for field in IDENTITIES.fields:
+        if field.name not in directory.columns:
+            directory = directory.withColumn(field.name, F.lit(None).cast(field.dataType))
+    directory.write.parquet(f"{scratch}/tables/identities")
+    roster = [(7, name, email) for name, email in (("eva", ""), ("ana", ""), ("nadie", ""), ("ana2", "ana@x.test"), ("eva", "eva@x.test"))]
+    accounts = spark.createDataFrame(roster, "file_id long, username string, email string")
+    spark.conf.set("rollcall.match.hotKeyRows", "2")
+    try:
+        identities = read_table(spark, f"{scratch}/tables", "identities")
+        parts = match_in_parts(accounts, identities)
+        whole = parts.pairs.unionByName(shared_pairs(parts.accounts, parts.people))
+        want = sorted(map(str, match_any_key(accounts, identities).collect()))
+        assert sorted(map(str, whole.collect())) == want and len(want) == 3 * 40 + 6
+        assert parts.pairs.count() + parts.accounts.count() + parts.people.count() < 60
+        counts = count_shared_pairs(parts.accounts, parts.people, "file_id").first()
+        shared = shared_pairs(parts.accounts, parts.people)
+        assert (counts["total"], counts["enabled"]) == (shared.count(), shared.where("matched_email != ''").count())
+
+        # A made-up sheet of the fixed layout, whose accounts have no email; then one of the same run without such accounts.
+        run, base = "0" * 8 + "-0000-0000-0000-" + "0" * 12, f"{scratch}/out"
+        blank = workbook_bytes("Hoja", [["t"], ["t"], ["usuario"], ["eva"], ["nadie"]])
+        for batch, (name, content) in enumerate([("HM_Listado_de_Usuarios.xlsx", blank), ("lista.xls", b"usuario;correo\nana;ana@x.test\n")]):
+            row = (batch, run, name, len(content), bytearray(content), dt.datetime(2025, 1, 1 + batch))
+            upload = spark.createDataFrame([row], UPLOADS)
+            arrival.reconcile_batch(f"{scratch}/tables", base, "2025-02-01")(upload, batch)
+            report = arrival.read_report(spark, base)
+            want = reconcile_upload_frames(upload, identities, "2025-02-01")["report"]
+            assert sorted(map(str, report.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+            outcome = spark.read.parquet(f"{base}/outcomes").where(F.col("batch_id") == batch).first()
+            assert outcome["total"] == report.count() == (81, 1)[batch]
+    finally:
+        spark.conf.unset("rollcall.match.hotKeyRows")
