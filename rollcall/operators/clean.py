@@ -24,7 +24,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
-def clean_staged(entries: DataFrame) -> DataFrame:
+def clean_staged(entries: DataFrame, carry: Sequence[str] = ("source_file",)) -> DataFrame:
     """Clean staged roster rows the way the workbook reader does, then keep the first per username.
 
     Steps, in order: trim Unicode white space (null reads as ''), drop heading rows staged as
@@ -32,17 +32,17 @@ def clean_staged(entries: DataFrame) -> DataFrame:
     email only, and keep the first row per (run_id, username), case-sensitive, by
     (table_no, row_no, loaded_at, email).
 
-    Output: run_id, username, email, source_file, table_no, row_no, loaded_at.
+    Output: run_id, username, email, the columns of ``carry``, table_no, row_no, loaded_at.
     """
     u = clean_value("username")
     e = clean_value("email")
     rows = (entries
-            .select("run_id", "source_file", "table_no", "row_no", "loaded_at",
+            .select("run_id", *carry, "table_no", "row_no", "loaded_at",
                     u.alias("username"), e.alias("raw_email"))
             .where(~is_header_like(F.col("username"), F.col("raw_email")))
             .withColumn("email", F.lower(F.when(F.col("raw_email") == "", F.col("username"))
                                           .otherwise(F.col("raw_email"))))
             .where(F.col("email") != ""))
     kept = first_per_key(rows, ["run_id", "username"], ["table_no", "row_no", "loaded_at", "email"],
-                         ["source_file"])
-    return kept.select("run_id", "username", "email", "source_file", "table_no", "row_no", "loaded_at")
+                         carry)
+    return kept.select("run_id", "username", "email", *carry, "table_no", "row_no", "loaded_at")

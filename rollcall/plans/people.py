@@ -17,7 +17,7 @@ def unify_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_people(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """Directory people whom accounts without a match name by full name, principal name or mailbox."""
-    return people.suggest_people(match_report(spark, data_dir, as_of, report_dir), read_table(spark, data_dir, "identities"))
+    return people.suggest_people(match_report(spark, data_dir, as_of, report_dir, ["directory_id", "matched_email"]), read_table(spark, data_dir, "identities"))
 
 
 def assign_account_reviewers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:

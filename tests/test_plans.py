@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import readers
 from rollcall.operators.clean import clean_staged
 from rollcall.operators.match import match_any_key
 from rollcall.operators.report import case_only_misses
+from rollcall.plans import people as people_jobs
 from rollcall.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsIn", "PythonUDF")
@@ -53,3 +57,8 @@ def test_misses_ignoring_case_are_found_from_stored_rows(spark, scratch):
     found = case_only_misses(spark.read.parquet(f"{scratch}/report"), directory)
     assert f"{scratch}/report" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("r", "Ana", 7, "login")]
+
+
+@pytest.mark.parametrize("job", [people_jobs.suggest_people])
+def test_jobs_move_only_the_fields_of_people_that_they_need(spark, odd_dir, job):
+    assert "matched_terminated_at" not in _plan(job(spark, odd_dir))
