@@ -189,11 +189,12 @@ def account_history(clean: DataFrame, report: DataFrame) -> DataFrame:
     """Per non-empty username over all runs: runs listing it, first and last load, latest status.
 
     The latest run is the one with the greatest loaded_at (ties to the greatest run_id); the
-    account was enabled there when any of its report rows in that run is ``Habilitado``.
+    account was enabled there when any of its report rows in that run is ``Habilitado``. ``clean`` has one
+    row per run and username, so runs are counted without telling them apart.
     """
     history = (clean.where(F.col("username") != "")
                .groupBy("username")
-               .agg(F.count_distinct("run_id").alias("runs"),
+               .agg(F.count("run_id").alias("runs"),
                     F.min("loaded_at").alias("first_loaded_at"),
                     F.max("loaded_at").alias("last_loaded_at"),
                     F.max(F.struct("loaded_at", "run_id")).getField("run_id").alias("latest_run")))
