@@ -13,6 +13,7 @@ from rollcall.operators.match import match_any_key
 from rollcall.operators.report import case_only_misses
 from rollcall.plans import people as people_jobs
 from rollcall.plans import reconcile as reconcile_jobs
+from rollcall.plans import stored as stored_jobs
 from rollcall.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsIn", "PythonUDF")
@@ -60,6 +61,6 @@ def test_misses_ignoring_case_are_found_from_stored_rows(spark, scratch):
     assert [tuple(r) for r in found.collect()] == [("r", "Ana", 7, "login")]
 
 
-@pytest.mark.parametrize("job", [people_jobs.suggest_people, reconcile_jobs.account_history])
+@pytest.mark.parametrize("job", [people_jobs.suggest_people, reconcile_jobs.account_history, stored_jobs.recheck_after_reload])
 def test_jobs_move_only_the_fields_of_people_that_they_need(spark, odd_dir, job):
     assert "matched_terminated_at" not in _plan(job(spark, odd_dir))
