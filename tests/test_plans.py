@@ -61,6 +61,13 @@ def test_misses_ignoring_case_are_found_from_stored_rows(spark, scratch):
     assert [tuple(r) for r in found.collect()] == [("r", "Ana", 7, "login")]
 
 
-@pytest.mark.parametrize("job", [people_jobs.suggest_people, reconcile_jobs.account_history, stored_jobs.recheck_after_reload])
+@pytest.mark.parametrize("job", [people_jobs.suggest_people, reconcile_jobs.account_history, stored_jobs.recheck_after_reload, reconcile_jobs.mixed_status_accounts])
 def test_jobs_move_only_the_fields_of_people_that_they_need(spark, odd_dir, job):
     assert "matched_terminated_at" not in _plan(job(spark, odd_dir))
+
+
+def test_the_report_is_matched_without_storing_the_cleaned_roster(spark, odd_dir):
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    before = set(os.listdir(root))
+    reconcile_jobs.mixed_status_accounts(spark, odd_dir)
+    assert not [name for name in set(os.listdir(root)) - before if name.startswith("clean-roster")]
