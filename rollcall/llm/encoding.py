@@ -39,6 +39,7 @@ class TextEncoder:
         parts = self._encode(["to  be\n\tor", "to", "be", "or"])
         self.by_word = parts[0] == b"".join(parts[1:])
         self.folds_case = '"Lowercase"' in json.dumps(json.loads(model).get("normalizer"))
+        self.special = {token["content"].encode().lower().decode() for token in json.loads(model).get("added_tokens") or []}
         self.stop = self._encode(["."])[0]
         rules = json.loads(model) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
         self.plain = Tokenizer.from_str(json.dumps(rules)) if self.by_word else self.tokenizer
@@ -58,7 +59,10 @@ class TextEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         if self.folds_case and not pc.any(pc.match_substring(texts, DOT_ABOVE)).as_py():
-            texts = pc.ascii_lower(texts)
+            folded = pc.ascii_lower(texts)
+            # Special tokens are told apart by case, so that a text in capitals must not become one.
+            if not any(pc.any(pc.match_substring(folded, token)).as_py() for token in self.special):
+                texts = folded
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         line = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.binary()))
