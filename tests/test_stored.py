@@ -171,3 +171,28 @@ def test_erasing_people_leaves_others_alone(spark, scratch):
     report = store.read_report(spark, report_dir).collect()
     assert {(r.username, r.directory_id) for r in report} == {("bo", 3), ("Ana Ruiz", None), ("cy", 4)}
     assert untouched and all(os.stat(path).st_mtime_ns == at for path, at in untouched.items())
+
+
+@pytest.mark.parametrize("many", [stored.MANY_VALUES, 0])
+def test_erasing_from_tables_not_yet_stored_writes_each_run_once(spark, scratch, monkeypatch, many):
+    # People and accounts are made up for this test.
+    people = [tuple({"id": i, "email": f"{u}@x", "login": u}.get(c) for c in IDENTITIES.names) for i, u in enumerate(("ana", "bo"), 1)]
+    spark.createDataFrame(people, IDENTITIES).write.parquet(scratch + "/identities")
+    read_table(spark, scratch, "identities").limit(0).selectExpr("id", "email", "login", "upn", "full_name", "hired_at hired_on").write.parquet(scratch + "/legacy_identities")
+    listed = [("r1", "ANA", None), ("r1", "bo", None), ("r1", "bo", None), ("r2", "x", " ana@x"), ("r3", None, None), ("r3", "", "cy@x")]
+    spark.createDataFrame(listed, "run_id string, username string, email string").selectExpr(
+        "run_id", "'f' source_file", "1 table_no", "monotonically_increasing_id() row_no", "username", "email", "cast(null as binary) content_hash",
+        "timestamp_ntz'2025-01-01' loaded_at").write.parquet(scratch + "/roster_entries")
+    written, real = [], store.write_runs
+
+    def write(df, path):
+        written.append(path)
+        real(df, path)
+
+    monkeypatch.setattr(store, "write_runs", write)
+    monkeypatch.setattr(stored, "MANY_VALUES", many)
+    left = stored.erase_people(spark, scratch, [1])
+    assert bag(left.select("run_id", "username", "email")) == sorted([listed[1], listed[2], listed[4], listed[5]], key=repr)
+    assert len(written) == len(set(written)) == 2
+    report = next(store.read_report(spark, path) for path in written if "/report-" in path)
+    assert bag(report.select("run_id", "username", "directory_id")) == [("r1", "bo", 2), ("r3", "", None)]
